@@ -1,0 +1,135 @@
+"""A Parquet table whose replacements and appends become visible atomically.
+
+Plain Parquet folders cannot be replaced atomically: a reader listing the
+folder mid-write sees a mix of old and new files.  A ``SnapshotTable`` keeps
+each write in its own sub-folder and publishes it by creating one small
+commit file afterwards; readers only look at committed writes.  A write that
+fails before its commit file exists is invisible, and writing the same
+version again (a replayed streaming batch) overwrites it in place.
+
+Layout under the table's root::
+
+    data/v=<version>/part-*.parquet     rows of one write
+    _commits/<version 20 digits>.<mode> commit file; mode is replace or append
+
+A commit file may instead list external paths (one per line) that make up
+the version, which lets a table start from an existing Parquet file without
+copying it.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+_WIDTH = 20
+
+
+@dataclass
+class SnapshotTable:
+    spark: SparkSession
+    root: str
+
+    # -- file system access through the session's Hadoop configuration --------
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _commits(self) -> list[tuple[int, str, str]]:
+        fs, p = self._fs_path(f"{self.root}/_commits")
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if "." not in name or name.startswith("."):
+                continue
+            version, mode = name.split(".", 1)
+            if version.isdigit() and mode in ("replace", "append"):
+                out.append((int(version), mode, status.getPath().toString()))
+        return sorted(out)
+
+    def _read_text(self, path: str) -> str:
+        fs, p = self._fs_path(path)
+        stream = fs.open(p)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _write_commit(self, version: int, mode: str, paths: list[str] | None = None) -> None:
+        fs, p = self._fs_path(f"{self.root}/_commits/{version:0{_WIDTH}d}.{mode}")
+        fs.mkdirs(p.getParent())
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray("\n".join(paths or []), "utf-8"))
+        finally:
+            out.close()
+
+    def _data_path(self, version: int) -> str:
+        return f"{self.root}/data/v={version}"
+
+    # -- public API -------------------------------------------------------------
+    def versions(self) -> list[int]:
+        return [v for v, _, _ in self._commits()]
+
+    def latest_version(self) -> int:
+        commits = self._commits()
+        return commits[-1][0] if commits else -1
+
+    def exists(self) -> bool:
+        return bool(self._commits())
+
+    def paths(self, as_of: int | None = None, since: int | None = None) -> list[str]:
+        """Data paths of the table as of a version (default latest).
+
+        With ``since``, only versions after it (appends since a point)."""
+        commits = [c for c in self._commits() if as_of is None or c[0] <= as_of]
+        start = 0
+        for i, (_, mode, _) in enumerate(commits):
+            if mode == "replace":
+                start = i
+        out = []
+        for version, _, commit_path in commits[start:]:
+            if since is not None and version <= since:
+                continue
+            listed = self._read_text(commit_path).strip()
+            out.extend(listed.splitlines() if listed else [self._data_path(version)])
+        return out
+
+    def read(self, schema: str | None = None, as_of: int | None = None,
+             since: int | None = None) -> DataFrame:
+        paths = self.paths(as_of=as_of, since=since)
+        if not paths:
+            if schema is None:
+                raise ValueError(f"table {self.root} has no committed rows and no schema was given")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
+    def write(self, df: DataFrame, mode: str, version: int | None = None) -> int:
+        """Write ``df`` as a new version (or rewrite ``version``) and commit it."""
+        if mode not in ("replace", "append"):
+            raise ValueError(mode)
+        if version is None:
+            version = self.latest_version() + 1
+        df.write.mode("overwrite").parquet(self._data_path(version))
+        self._write_commit(version, mode)
+        return version
+
+    def replace(self, df: DataFrame) -> int:
+        return self.write(df, "replace")
+
+    def append(self, df: DataFrame, version: int | None = None) -> int:
+        return self.write(df, "append", version)
+
+    def adopt(self, path: str) -> int:
+        """Start (or replace) the table with an existing Parquet path, without copying."""
+        version = self.latest_version() + 1
+        self._write_commit(version, "replace", [path])
+        return version
