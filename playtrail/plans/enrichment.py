@@ -248,8 +248,10 @@ FROM r JOIN geo_ranges g ON r.v BETWEEN g.start_ip_int AND g.end_ip_int
 
 _LOCAL_TIME_SQL = "timezone(g.timezone, timezone('UTC', r.datetime_iso8601))"
 
-ENRICHED_EVENTS_SQL = f"""
-WITH r AS (SELECT *, {_ip_value_sql('ip_address')} AS v FROM raw_logs),
+def enrichment_sql(source: str) -> str:
+    """DuckDB statement enriching the rows of relation ``source`` (raw columns)."""
+    return f"""
+WITH r AS (SELECT *, {_ip_value_sql('ip_address')} AS v FROM {source}),
 located AS (
   SELECT r.ip_address, r.user_login AS gamer_name, r.user_event AS game_event_name,
          r.datetime_iso8601 AS game_event_utc, g.city, g.region, g.country,
@@ -263,6 +265,9 @@ SELECT l.ip_address, l.gamer_name, l.game_event_name, l.game_event_utc, l.city,
 FROM located l JOIN hour_labels h ON CAST(hour(l.game_event_ltz) AS INTEGER) = h.hour
 """
 
+
+ENRICHED_EVENTS_SQL = enrichment_sql("raw_logs")
+
 CONVERT_TIMEZONE_SQL = f"""
 WITH r AS (SELECT *, {_ip_value_sql('ip_address')} AS v FROM raw_logs)
 SELECT r.user_login AS gamer_name, r.datetime_iso8601 AS game_event_utc,
