@@ -41,7 +41,7 @@ def explode_networks(geo: DataFrame, key_col: str = "join_key") -> DataFrame:
     first = F.floor(F.col("start_ip_int") / NETWORK_SIZE)
     last = F.floor(F.col("end_ip_int") / NETWORK_SIZE)
     nets = F.sequence(first.cast("bigint"), last.cast("bigint"))
-    return geo.withColumn(key_col, F.explode(nets) * F.lit(NETWORK_SIZE))
+    return geo.withColumn(key_col, F.explode(F.transform(nets, lambda n: n * F.lit(NETWORK_SIZE))))
 
 
 def _explode_blocks(geo: DataFrame, lo, hi) -> DataFrame:
