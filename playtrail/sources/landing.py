@@ -127,8 +127,8 @@ def explode_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def records_to_raw(records: DataFrame, name_col: str = "file_name",
-                   load_ltz: Column | None = None) -> DataFrame:
-    """Project exploded records to the seven typed raw columns."""
+                   load_ltz: Column | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Project exploded records to the seven typed raw columns (plus ``extra`` as they are)."""
     r = F.col("record")
     return records.select(
         F.col(name_col).alias("log_file_name"),
@@ -138,6 +138,7 @@ def records_to_raw(records: DataFrame, name_col: str = "file_name",
         json_field_as_text(r, "user_event").alias("user_event"),
         json_field_as_text(r, "user_login").alias("user_login"),
         json_field_as_text(r, "ip_address").alias("ip_address"),
+        *extra,
     )
 
 
