@@ -21,26 +21,39 @@ from playtrail.functions.times import epoch_micros_ntz
 SESSION_SCHEMA_COLUMNS = ["user", "session_start", "session_end", "events"]
 
 
-def sessionize(events: DataFrame, user_col: str, time_col: str, gap_seconds: int = 1800,
-               chunk_seconds: int = 3600) -> DataFrame:
-    """One row per session: ``user_col``, session_start, session_end, events.
+def with_previous_time(events: DataFrame, user_col: str, time_col: str,
+                       chunk_seconds: int = 3600) -> DataFrame:
+    """Add ``_us`` (event time in epoch microseconds), ``_c`` (its chunk) and ``_prev``.
 
-    Rows with a NULL user or time are ignored; repeated rows count.
+    ``_prev`` is the user's previous event time in microseconds (NULL for the
+    first event; equal for repeated times), found per (user, chunk) with the
+    chunk summary supplying it across chunk boundaries.  Rows with a NULL
+    user or time are dropped; the user column is renamed ``_u``.
     """
-    gap = gap_seconds * 1_000_000
     chunk = chunk_seconds * 1_000_000
     u, t = F.col(user_col), F.col(time_col)
-    e = events.where(u.isNotNull() & t.isNotNull()).select(u.alias("_u"), t.alias("_t"))
+    e = events.where(u.isNotNull() & t.isNotNull()).withColumnRenamed(user_col, "_u") \
+        .withColumnRenamed(time_col, "_t")
     e = e.withColumn("_us", epoch_micros_ntz("_t")).withColumn("_c", F.floor(F.col("_us") / F.lit(chunk)))
     in_chunk = Window.partitionBy("_u", "_c").orderBy("_us")
     by_user = Window.partitionBy("_u").orderBy("_c")
-    before = by_user.rowsBetween(Window.unboundedPreceding, -1)
-
     e = e.withColumn("_prev", F.lag("_us").over(in_chunk))
     last_in_chunk = e.groupBy("_u", "_c").agg(F.max("_us").alias("_last")) \
         .withColumn("_prev_last", F.lag("_last").over(by_user)).drop("_last")
-    e = e.join(last_in_chunk, ["_u", "_c"]) \
+    return e.join(last_in_chunk, ["_u", "_c"]) \
         .withColumn("_prev", F.coalesce("_prev", "_prev_last")).drop("_prev_last")
+
+
+def sessionize(events: DataFrame, user_col: str, time_col: str, gap_seconds: int = 1800,
+               chunk_seconds: int = 3600) -> DataFrame:
+    """One row per session: ``user_col``, session_start, session_end, events.
+
+    Rows with a NULL user or time are ignored; repeated rows count.
+    """
+    gap = gap_seconds * 1_000_000
+    e = with_previous_time(events.select(user_col, time_col), user_col, time_col, chunk_seconds)
+    in_chunk = Window.partitionBy("_u", "_c").orderBy("_us")
+    before = Window.partitionBy("_u").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
     starts = F.col("_prev").isNull() | ((F.col("_us") - F.col("_prev")) >= F.lit(gap))
     e = e.withColumn("_start", F.when(starts, F.col("_us")))
     # Starts only grow with time, so the open session is the greatest start so
