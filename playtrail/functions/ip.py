@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
+# Four groups of 1-3 decimal digits without leading zeros; the 0..255 range
+# is checked on the numbers, which keeps the pattern free of alternations.
 # \A and \z anchor to the whole text; Java's $ would also accept a final line break.
-IPV4_PATTERN = r"\A" + _OCTET + r"(\." + _OCTET + r"){3}\z"
+_GROUP = "(0|[1-9][0-9]{0,2})"
+IPV4_SHAPE = r"\A" + _GROUP + r"\." + _GROUP + r"\." + _GROUP + r"\." + _GROUP + r"\z"
 
 NETWORK_BITS = 16
 NETWORK_SIZE = 1 << NETWORK_BITS
@@ -24,22 +26,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _octets(ip: Column) -> list[Column]:
+    parts = F.split(ip, r"\.", 4)
+    return [F.get(parts, F.lit(i)).try_cast("bigint") for i in range(4)]
+
+
 def is_valid_ipv4(ip: Column | str) -> Column:
     """True for strict dotted-decimal IPv4 text, false otherwise, NULL for NULL."""
-    return _col(ip).rlike(IPV4_PATTERN)
+    ip = _col(ip)
+    in_range = None
+    for o in _octets(ip):
+        cond = o <= F.lit(255)
+        in_range = cond if in_range is None else in_range & cond
+    return F.when(ip.rlike(IPV4_SHAPE), in_range).otherwise(F.when(ip.isNotNull(), F.lit(False)))
 
 
 def ip_to_int(ip: Column | str) -> Column:
     """Unsigned 32-bit value of a valid address; NULL for invalid or NULL text."""
     ip = _col(ip)
-    parts = F.split(ip, r"\.", 4)
-    value = (
-        parts.getItem(0).try_cast("bigint") * F.lit(16777216)
-        + parts.getItem(1).try_cast("bigint") * F.lit(65536)
-        + parts.getItem(2).try_cast("bigint") * F.lit(256)
-        + parts.getItem(3).try_cast("bigint")
-    )
-    return F.when(is_valid_ipv4(ip), value)
+    a, b, c, d = _octets(ip)
+    value = a * F.lit(16777216) + b * F.lit(65536) + c * F.lit(256) + d
+    return F.when(ip.rlike(IPV4_SHAPE) & (F.greatest(a, b, c, d) <= F.lit(255)), value)
 
 
 def ip_join_key(ip: Column | str) -> Column:

@@ -121,8 +121,14 @@ def parse_bodies(files: DataFrame, body: str = "body") -> DataFrame:
 
 
 def explode_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per record of each valid body with its 1-based position ``pos``."""
-    return parsed.select(*keep, F.posexplode("records").alias("pos0", "record")) \
+    """One row per record of each valid body with its 1-based position ``pos``.
+
+    The outer form is used on purpose: for a plain explode the optimizer
+    infers a non-empty-array filter and pushes it below the projection,
+    which would evaluate the whole-body checks twice per file.
+    """
+    return parsed.select(*keep, F.posexplode_outer("records").alias("pos0", "record")) \
+        .where(F.col("pos0").isNotNull()) \
         .withColumn("pos", (F.col("pos0") + 1).cast("bigint")).drop("pos0")
 
 

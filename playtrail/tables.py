@@ -30,6 +30,33 @@ ENRICHED_SCHEMA = (
 MERGE_KEY = ["gamer_name", "game_event_utc", "game_event_name"]
 
 
+# Inputs at least this large are worth spreading over all cores when their
+# files scan into fewer partitions than that (a single large row group).
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _size_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(p).getLength()
+
+
+def spread_if_narrow(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Round-robin a sizeable input that scans into fewer partitions than there are cores.
+
+    Per-row work (JSON parsing, address parsing, zone conversion) would
+    otherwise run in one task per row group.  Inputs split into many
+    partitions by the scan - any large table - are returned unchanged, and
+    filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if size_bytes >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named Parquet table (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return spread_if_narrow(spark.read.parquet(path), _size_bytes(spark, path))
