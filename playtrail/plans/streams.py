@@ -21,7 +21,7 @@ def _ingest(spark: SparkSession, data_dir: str, drop_seen_events: bool) -> DataF
     base = run_dir(spark, "ingest")
     d = data_dir.rstrip("/")
     tables = ig.init_tables(spark, f"{base}/tables", raw_base=f"{d}/raw_logs.parquet",
-                            history_base=f"{d}/load_history.parquet")
+                            history_base=f"{d}/load_history.parquet", key_index=drop_seen_events)
     arrivals = ig.arrivals_stream(spark, d, "log_files.parquet")
     query = ig.start_ingest(spark, arrivals, tables, f"{base}/checkpoint", drop_seen_events)
     query.awaitTermination()

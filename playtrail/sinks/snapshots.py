@@ -9,7 +9,7 @@ version again (a replayed streaming batch) overwrites it in place.
 
 Layout under the table's root::
 
-    data/v=<version>/part-*.parquet     rows of one write
+    data/version=<n>/part-*.parquet     rows of one write
     _commits/<version 20 digits>.<mode> commit file; mode is replace or append
 
 A commit file may instead list external paths (one per line) that make up
@@ -22,8 +22,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _WIDTH = 20
+# Commit-file content of a version that holds no rows (written for empty
+# partitioned writes, whose lone root file would clash with partition folders).
+_NO_DATA = "-"
+# Versions are folders ``version=<n>`` under one base path, so Spark reads
+# any set of them as one table (and their own partition folders with them).
+_VERSION_COL = "version"
 
 
 @dataclass
@@ -70,7 +77,7 @@ class SnapshotTable:
             out.close()
 
     def _data_path(self, version: int) -> str:
-        return f"{self.root}/data/v={version}"
+        return f"{self.root}/data/{_VERSION_COL}={version}"
 
     # -- public API -------------------------------------------------------------
     def versions(self) -> list[int]:
@@ -97,6 +104,8 @@ class SnapshotTable:
             if since is not None and version <= since:
                 continue
             listed = self._read_text(commit_path).strip()
+            if listed == _NO_DATA:
+                continue
             out.extend(listed.splitlines() if listed else [self._data_path(version)])
         return out
 
@@ -107,26 +116,47 @@ class SnapshotTable:
             if schema is None:
                 raise ValueError(f"table {self.root} has no committed rows and no schema was given")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+        base = f"{self.root}/data"
+        own = [p for p in paths if p.startswith(base + "/")]
+        parts = []
+        if own:
+            parts.append(self.spark.read.option("basePath", base).parquet(*own).drop(_VERSION_COL))
+        for external in (p for p in paths if not p.startswith(base + "/")):
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            parts.append(reader.parquet(external))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p, allowMissingColumns=True)
         if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+            fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+            out = out.select(*[F.col(n).cast(t) for n, t in fields])
+        return out
 
-    def write(self, df: DataFrame, mode: str, version: int | None = None) -> int:
+    def write(self, df: DataFrame, mode: str, version: int | None = None,
+              partition_by: list[str] | None = None) -> int:
         """Write ``df`` as a new version (or rewrite ``version``) and commit it."""
         if mode not in ("replace", "append"):
             raise ValueError(mode)
         if version is None:
             version = self.latest_version() + 1
-        df.write.mode("overwrite").parquet(self._data_path(version))
+        if partition_by and df.isEmpty():
+            self._write_commit(version, mode, [_NO_DATA])
+            return version
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self._data_path(version))
         self._write_commit(version, mode)
         return version
 
     def replace(self, df: DataFrame) -> int:
         return self.write(df, "replace")
 
-    def append(self, df: DataFrame, version: int | None = None) -> int:
-        return self.write(df, "append", version)
+    def append(self, df: DataFrame, version: int | None = None,
+               partition_by: list[str] | None = None) -> int:
+        return self.write(df, "append", version, partition_by)
 
     def adopt(self, path: str) -> int:
         """Start (or replace) the table with an existing Parquet path, without copying."""

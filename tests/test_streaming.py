@@ -105,3 +105,23 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     hist = {r.file_name: r.status for r in tables.history.read(ig.HISTORY_SCHEMA).collect()}
     assert hist == {"a.json": "LOADED", "b.json": "LOAD_FAILED", "c.json": "LOADED"}
     assert [r.file_name for r in tables.quarantine.read(ig.QUARANTINE_SCHEMA).collect()] == ["b.json"]
+
+
+def test_dedup_across_batches_and_the_starting_table(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    base = str(tmp_path / "base_raw")
+    t = dt.datetime(2024, 4, 30, 9, 0)
+    # Made-up starting raw table holding one event already loaded.
+    spark.createDataFrame([("old.json", 1, dt.datetime(2024, 4, 30, 12), t, "login", "z", "1.1.1.1")],
+                          ig.RAW_SCHEMA).write.parquet(base)
+    tables = ig.init_tables(spark, root, raw_base=base, key_index=True)
+    rec = lambda user, minute, event="login": (
+        f'{{"user_login": "{user}", "datetime_iso8601": "2024-04-30T09:{minute:02d}:00Z", "user_event": "{event}"}}')
+    _wave(spark, landing, 1, [("a.json", f"[{rec('a', 1)}, {rec('a', 1)}, {rec('z', 0)}, {{\"user_login\": \"n\"}}]")])
+    _wave(spark, landing, 2, [("b.json", f"[{rec('a', 1)}, {rec('b', 2)}, {{\"user_login\": \"n\"}}]")])
+    q = ig.start_ingest(spark, ig.arrivals_stream(spark, landing, files_per_trigger=1), tables, f"{root}/cp",
+                        drop_seen_events=True)
+    q.awaitTermination()
+    got = sorted((r.log_file_name, r.log_file_row_id) for r in tables.raw.read(ig.RAW_SCHEMA, since=0).collect())
+    assert got == [("a.json", 1), ("a.json", 4), ("b.json", 2), ("b.json", 3)]
+    assert len(tables.raw.versions()) == 3
