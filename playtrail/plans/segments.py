@@ -3,7 +3,7 @@
 Both jobs build one feature row per gamer with grouped aggregates (combined
 map-side, so a hot account never sits whole in one task), then work on that
 per-gamer table: segments with distributed k-means from ``pyspark.ml``, bot
-scores with column arithmetic against a few scalar reference values.
+scores with column arithmetic against a few scalar thresholds.
 """
 
 from __future__ import annotations
