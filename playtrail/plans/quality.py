@@ -76,6 +76,24 @@ def uncovered_networks(raw: DataFrame, geo: DataFrame) -> DataFrame:
         .select("join_key", network_text("join_key").alias("network"), "rows", "addresses")
 
 
+def network_coverage(raw: DataFrame, geo: DataFrame) -> DataFrame:
+    """Per /16 network of valid addresses: rows, rows a range covers, and their share.
+
+    Rows are first counted per distinct address (combined map-side, so a hot
+    address is one row), and only those addresses meet the range table.
+    """
+    addr = raw.where(is_valid_ipv4("ip_address")).groupBy("ip_address").agg(F.count(F.lit(1)).alias("n"))
+    covered = ip_range_join(addr.select("ip_address"), geo, how="left_semi").withColumn("hit", F.lit(True))
+    flagged = addr.join(covered, "ip_address", "left")
+    hit = F.coalesce(F.col("hit"), F.lit(False))
+    per_net = flagged.groupBy(ip_join_key("ip_address").alias("join_key")).agg(
+        F.sum("n").alias("rows"), F.sum(F.when(hit, F.col("n")).otherwise(F.lit(0))).alias("covered_rows"),
+        F.count(F.lit(1)).alias("addresses"), F.count(F.when(hit, F.lit(1))).alias("covered_addresses"))
+    return per_net.select("join_key", network_text("join_key").alias("network"), "rows", "covered_rows",
+                          (F.col("covered_rows") / F.col("rows")).alias("coverage"), "addresses",
+                          "covered_addresses")
+
+
 def bucket_spills(geo: DataFrame) -> DataFrame:
     """Ranges whose start or end lies outside their ``join_key`` network."""
     outside = (network_of("start_ip_int") != F.col("join_key")) | (network_of("end_ip_int") != F.col("join_key"))
@@ -153,6 +171,11 @@ def unmatched_ip_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncovered_networks(_raw(spark, data_dir), read_table(spark, data_dir, "geo_ranges"))
 
 
+def enrichment_coverage_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of valid-address rows per /16 network that the range table covers."""
+    return network_coverage(_raw(spark, data_dir), read_table(spark, data_dir, "geo_ranges"))
+
+
 def geo_range_bucket_spill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges reaching outside their /16 ``join_key`` network."""
     return bucket_spills(read_table(spark, data_dir, "geo_ranges"))
@@ -235,6 +258,17 @@ FROM r WHERE NOT EXISTS (SELECT 1 FROM geo_ranges g WHERE g.join_key = r.v // 65
 GROUP BY 1, 2
 """
 
+ENRICHMENT_COVERAGE_BY_NETWORK_SQL = f"""
+WITH a AS (SELECT ip_address, {_VALUE} AS v, count(*) AS n FROM raw_logs WHERE {_VALID} GROUP BY ip_address),
+f AS (SELECT a.*, EXISTS (SELECT 1 FROM geo_ranges g WHERE g.join_key = a.v // 65536 * 65536
+                          AND a.v BETWEEN g.start_ip_int AND g.end_ip_int) AS hit FROM a)
+SELECT v // 65536 * 65536 AS join_key, concat(v // 16777216, '.', (v // 65536) % 256, '.0.0/16') AS network,
+       sum(n) AS rows, sum(CASE WHEN hit THEN n ELSE 0 END) AS covered_rows,
+       sum(CASE WHEN hit THEN n ELSE 0 END) / sum(n) AS coverage,
+       count(*) AS addresses, count(*) FILTER (WHERE hit) AS covered_addresses
+FROM f GROUP BY 1, 2
+"""
+
 GEO_RANGE_BUCKET_SPILL_SQL = """
 SELECT join_key, start_ip_int, end_ip_int, city, end_ip_int // 65536 - start_ip_int // 65536 + 1 AS networks
 FROM geo_ranges

@@ -30,6 +30,7 @@ CASES = [
     (qu.geo_range_bucket_spill, qu.GEO_RANGE_BUCKET_SPILL_SQL),
     (qu.geo_bucket_explode, qu.GEO_BUCKET_EXPLODE_SQL),
     (qu.geo_range_overlaps, qu.GEO_RANGE_OVERLAPS_SQL),
+    (qu.enrichment_coverage_by_network, qu.ENRICHMENT_COVERAGE_BY_NETWORK_SQL),
 ]
 
 
