@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.ip import is_valid_ipv4
 from playtrail.operators.sessions import session_seconds, sessionize, with_previous_time
+from playtrail.session import shared_dir
 from playtrail.tables import read_table
 
 # Event names profiled in the event mix; everything else counts as "other".
@@ -81,17 +82,27 @@ def gamer_features(raw: DataFrame, enhanced: DataFrame) -> DataFrame:
 
 def behaviour_segments(raw: DataFrame, enhanced: DataFrame, k: int = SEGMENTS, seed: int = 42) -> DataFrame:
     """Assign every gamer to one of ``k`` play-pattern segments with k-means."""
+    shared_dir(raw.sparkSession)
     f = gamer_features(raw, enhanced).withColumn(
         "log_events", F.log1p("events")).withColumn("log_session", F.log1p("avg_session_seconds"))
     cols = ([f"{p}_share" for p in DAY_PARTS] + ["weekend_share", "log_events", "log_session",
                                                   "long_session_share"] + [f"{e}_share" for e in MIX_EVENTS])
     vec = VectorAssembler(inputCols=cols, outputCol="raw_features").transform(f)
-    scaled = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(scaled)
-    out = model.transform(scaled)
-    return out.select(F.col("user_login").alias("gamer_name"), F.col("segment").cast("int"), "events",
-                      "sessions", "avg_session_seconds", *[f"{p}_share" for p in DAY_PARTS], "weekend_share",
-                      *[f"{e}_share" for e in MIX_EVENTS])
+    # k-means passes over its input once per iteration; the per-gamer table is
+    # persisted (one row per gamer, not per event) so the feature pipeline over
+    # the raw events runs once, and written out so the result does not depend on it.
+    vec = vec.persist()
+    try:
+        scaled = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True) \
+            .fit(vec).transform(vec)
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(scaled)
+        out = model.transform(scaled).select(
+            F.col("user_login").alias("gamer_name"), F.col("segment").cast("int"), "events", "sessions",
+            "avg_session_seconds", *[f"{p}_share" for p in DAY_PARTS], "weekend_share",
+            *[f"{e}_share" for e in MIX_EVENTS])
+        return out.checkpoint()
+    finally:
+        vec.unpersist()
 
 
 def bot_scores(raw: DataFrame, enhanced: DataFrame) -> DataFrame:
@@ -102,11 +113,14 @@ def bot_scores(raw: DataFrame, enhanced: DataFrame) -> DataFrame:
     variation of gaps), coverage of the 24 local hours, a share of very long
     sessions, and use of addresses shared by many logins.
     """
+    shared_dir(raw.sparkSession)
     f = event_mix(raw).join(gap_profile(raw), "user_login", "left") \
         .join(session_profile(raw), "user_login", "left") \
         .join(local_profile(enhanced).select("user_login", "hours_covered"), "user_login", "left") \
         .join(address_profile(raw), "user_login", "left")
     f = f.withColumn("events_per_active_hour", F.col("events") / F.greatest(F.col("active_hours"), F.lit(1)))
+    # The per-login table feeds both the rate percentile and the scores.
+    f = f.checkpoint()
     p95 = f.agg(F.percentile_approx("events_per_active_hour", 0.95, 10_000)).first()[0] or 1.0
     rate = F.least(F.col("events_per_active_hour") / F.lit(float(p95)), F.lit(1.0))
     regular = F.when(F.col("gap_cv").isNull(), F.lit(0.0)).otherwise(
