@@ -104,3 +104,15 @@ def test_enrichment_plan_has_no_nested_loop_or_python(spark, small_dir):
     plan = en.enrich(raw, geo, labels)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert "Python" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_hour_label_csv(spark, tmp_path):
+    from playtrail.sources.lookup import read_hour_labels_csv
+    # Made-up lookup file: a space after each comma and CRLF line ends.
+    labels = ["Late at night"] * 3 + ["Toward morning"] * 3 + ["Early Morning"] * 6 + ["Afternoon"] * 6 + \
+        ["Evening"] * 6
+    text = "hour, TOD_NAME\r\n" + "".join(f"{h}, {name}\r\n" for h, name in enumerate(labels))
+    path = tmp_path / "time_of_day.csv"
+    path.write_bytes(text.encode("utf-8"))
+    got = {r.hour: r.tod_name for r in read_hour_labels_csv(spark, str(path)).collect()}
+    assert got == dict(enumerate(labels))
