@@ -206,8 +206,15 @@ def ndjson_records(files: DataFrame, load_ltz: Column | None = None) -> tuple[Da
         F.posexplode(F.split(F.col("body"), "\n")).alias("line0", "line"),
     ).select("file_name", (F.col("line0") + 1).cast("bigint").alias("pos"),
              F.regexp_replace("line", "\r$", "").alias("line"))
-    lines = lines.where(F.btrim("line", F.lit(_BLANK)) != "")
-    parsed = parse_bodies(lines.withColumnRenamed("line", "body"), "body")
+    trimmed = F.btrim("line", F.lit(_BLANK))
+    lines = lines.where(trimmed != "")
+    # Exactly one JSON object must start with '{' and end with '}' once JSON
+    # white space is trimmed; other lines (such as the lines of a
+    # pretty-printed array) are skipped without being parsed.
+    shaped = trimmed.startswith("{") & trimmed.endswith("}")
+    not_object = lines.where(~shaped).select("file_name", "pos").withColumn(
+        "reason", F.lit("line is not a JSON object"))
+    parsed = parse_bodies(lines.where(shaped).withColumnRenamed("line", "body"), "body")
     is_object = F.schema_of_variant("doc").startswith("OBJECT")
     reason = F.when(F.col("status") == STATUS_OK,
                     F.when(is_object, F.lit(None)).otherwise(F.lit("line is not a JSON object"))) \
@@ -220,6 +227,6 @@ def ndjson_records(files: DataFrame, load_ltz: Column | None = None) -> tuple[Da
         json_field_as_timestamp_ntz(F.col("record"), "datetime_iso8601").alias("datetime_iso8601"),
         *[json_field_as_text(F.col("record"), k).alias(k)
           for k in ("user_event", "user_login", "ip_address")])
-    skipped = parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", F.col("pos").alias("line_no"), "reason")
+    skipped = parsed.where(F.col("reason").isNotNull()).select("file_name", "pos", "reason") \
+        .unionByName(not_object).select("file_name", F.col("pos").alias("line_no"), "reason")
     return rows, skipped
