@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.ip import NETWORK_SIZE, ip_join_key, is_valid_ipv4, network_of, network_text
@@ -109,17 +109,27 @@ def range_overlaps(geo: DataFrame) -> DataFrame:
     shared block; a pair is kept only at the block of its first shared
     address, so it is reported once however many blocks it shares.
     """
-    g = geo.select(*GEO_COLUMNS).withColumn("_id", F.monotonically_increasing_id())
+    # A row's identity is its content plus its index among identical copies,
+    # so recomputation always numbers rows the same way.
+    copies = Window.partitionBy(*GEO_COLUMNS).orderBy(F.lit(1))
+    g = geo.select(*GEO_COLUMNS).withColumn("_dup", F.row_number().over(copies))
     blocks = g.withColumn("_block", F.explode(F.sequence(
         F.shiftright("start_ip_int", BLOCK_BITS), F.shiftright("end_ip_int", BLOCK_BITS))))
-    a = blocks.select(*[F.col(c).alias(f"a_{c}") for c in ("_id", "start_ip_int", "end_ip_int", "city", "_block")])
-    b = blocks.select(*[F.col(c).alias(f"b_{c}") for c in ("_id", "start_ip_int", "end_ip_int", "city", "_block")])
-    a_key = F.struct("a_start_ip_int", "a_end_ip_int", F.col("a_city").isNotNull(), "a_city", "a__id")
-    b_key = F.struct("b_start_ip_int", "b_end_ip_int", F.col("b_city").isNotNull(), "b_city", "b__id")
+    cols = ["start_ip_int", "end_ip_int", "city", "join_key", "region", "country", "timezone", "_dup", "_block"]
+    a = blocks.select(*[F.col(c).alias(f"a_{c}") for c in cols])
+    b = blocks.select(*[F.col(c).alias(f"b_{c}") for c in cols])
+
+    def order(side: str):
+        # start, end, city with NULL first, then the rest of the row as tie-breakers.
+        return F.struct(F.col(f"{side}_start_ip_int"), F.col(f"{side}_end_ip_int"),
+                        F.col(f"{side}_city").isNotNull(), F.col(f"{side}_city"),
+                        *[F.col(f"{side}_{c}").isNotNull() for c in ("join_key", "region", "country", "timezone")],
+                        *[F.col(f"{side}_{c}") for c in ("join_key", "region", "country", "timezone", "_dup")])
+
     first = F.greatest("a_start_ip_int", "b_start_ip_int")
     last = F.least("a_end_ip_int", "b_end_ip_int")
-    pairs = a.join(b, (F.col("a__block") == F.col("b__block")) & (F.col("a__id") != F.col("b__id")))
-    pairs = pairs.where((a_key < b_key) & (first <= last)
+    pairs = a.join(b, F.col("a__block") == F.col("b__block"))
+    pairs = pairs.where((order("a") < order("b")) & (first <= last)
                         & (F.shiftright(first, BLOCK_BITS) == F.col("a__block")))
     return pairs.select("a_start_ip_int", "a_end_ip_int", "a_city", "b_start_ip_int", "b_end_ip_int",
                         "b_city", first.alias("overlap_first"), last.alias("overlap_last"))
