@@ -74,9 +74,8 @@ def drop_reasons(raw: DataFrame, geo: DataFrame) -> DataFrame:
     cols = ["log_file_name", "log_file_row_id", "load_ltz", "ip_address", "datetime_iso8601"]
     r = raw.select(*cols)
     out_cols = ["log_file_name", "log_file_row_id", "load_ltz", "ip_address", "reason"]
-    null_addr = r.where(F.col("ip_address").isNull()).withColumn("reason", F.lit("null_address"))
-    invalid = r.where(F.col("ip_address").isNotNull() & ~is_valid_ipv4("ip_address")) \
-        .withColumn("reason", F.lit("invalid_address"))
+    bad_address = r.where(~F.coalesce(is_valid_ipv4("ip_address"), F.lit(False))).withColumn(
+        "reason", F.when(F.col("ip_address").isNull(), F.lit("null_address")).otherwise(F.lit("invalid_address")))
     valid = r.where(is_valid_ipv4("ip_address"))
     no_range = ip_range_join(valid, geo, how="left_anti").withColumn("reason", F.lit("no_range"))
     matched = ip_range_join(valid, geo, how="left_semi")
@@ -84,7 +83,7 @@ def drop_reasons(raw: DataFrame, geo: DataFrame) -> DataFrame:
     zoned_geo = geo.where(F.col("timezone").isNotNull())
     null_zone = ip_range_join(matched.where(F.col("datetime_iso8601").isNotNull()), zoned_geo,
                               how="left_anti").withColumn("reason", F.lit("null_zone"))
-    parts = [null_addr, invalid, no_range, null_time, null_zone]
+    parts = [bad_address, no_range, null_time, null_zone]
     out = parts[0].select(*out_cols)
     for p in parts[1:]:
         out = out.unionByName(p.select(*out_cols))
