@@ -37,20 +37,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local-mode session
-    with no such setting gets a fresh folder of its own, so that tests and
-    single-machine runs work; a cluster session must name the folder.
+    It is the folder the session was started with (``spark.checkpoint.dir``)
+    and is set on the context once.  Only a local-mode session with no such
+    setting gets a fresh folder of its own, so that tests and single-machine
+    runs work; a cluster session must name the folder.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        current = tempfile.mkdtemp(prefix="playtrail-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return spark.sparkContext.getCheckpointDir() or current
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local["):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+            folder = tempfile.mkdtemp(prefix="playtrail-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
