@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.llm.storage import stored
 from playtrail.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -43,7 +44,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     collided = (read.groupBy("hash", "body").agg(F.lit(1).alias("one"))
                 .groupBy("hash").agg(F.count("*").alias("n_texts"))
                 .where("n_texts > 1").select("hash", F.lit(True).alias("collided")))
-    keyed = read.join(collided, "hash", "left").select(
+    # Stored first, so that Spark knows its size: the usual empty table needs no shuffle of the texts.
+    keyed = read.join(stored(collided, "collided-hashes"), "hash", "left").select(
         "doc_id", "n_chars", "hash", F.when(F.col("collided"), F.col("body")).otherwise("").alias("told_apart_by"),
         F.sha2("body", 256).alias("text_sha256"))
     # Two plain aggregates instead of a minimum over a struct, which would sort.
