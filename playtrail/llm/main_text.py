@@ -28,6 +28,7 @@ from playtrail.tables import read_table
 
 # Pages that must share an element and its text before the text counts as template.
 MIN_PAGES = 10
+PAGE = 0  # stands for the element that holds a whole page
 
 TOKENS = pa.list_(pa.struct([("element", pa.int64()), ("text", pa.int64()), ("times", pa.int32())]))
 
@@ -51,6 +52,8 @@ def page_blocks(pages: DataFrame) -> DataFrame:
                 blocks = text_blocks(html.as_py())
                 names = [(_hash(path), _hash(path, text)) for path, text in blocks]
                 counts = Counter(names) + Counter((element, None) for element, _ in names)
+                if names:
+                    counts.update({(PAGE, None): 1, (PAGE, _hash(*(text for _, text in blocks))): 1})
                 texts.append([text for _, text in blocks])
                 keys.append([key for _, key in names])
                 tokens.append([{"element": e, "text": t, "times": n} for (e, t), n in counts.items()])
@@ -65,7 +68,10 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 
 
 def template_texts(blocks: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host, template``: the keys of the constant texts of each host that has any."""
+    """``host, template``: the keys of the constant texts of each host that has any.
+
+    A host whose pages all have the same text shows no template.
+    """
     occurrences = (blocks.select(host_of(F.col("url")).alias("host"), F.xxhash64("page_id", "url").alias("page"),
                                  F.explode("tokens").alias("token"))
                    .groupBy("host", "token.element", "token.text")
@@ -74,7 +80,8 @@ def template_texts(blocks: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     elements = occurrences.where("text IS NULL").drop("text")
     return (occurrences.where("text IS NOT NULL")
             .join(elements, ["host", "element", "vector", "n_pages"])
-            .groupBy("host").agg(F.collect_set("text").alias("template")))
+            .groupBy("host").agg(F.collect_set("text").alias("template"), F.max(F.col("element") == PAGE).alias("copies"))
+            .where("NOT copies").select("host", "template"))
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.llm.sampling import random_rows
 from playtrail.llm.storage import stored
 from playtrail.tables import read_table
 
@@ -69,7 +70,7 @@ class TermNumbers(dict):
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """``doc_id, text, toxic`` of at most ``max_examples`` labelled documents, a random sample that repeats."""
     labelled = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    chosen = labelled.join(docs.select("doc_id"), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = random_rows(labelled.join(docs.select("doc_id"), "doc_id"), "doc_id", max_examples)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
