@@ -45,8 +45,9 @@ def backfill(spark: SparkSession, files: DataFrame, raw_root: str, quarantine_ro
     loaded = table.read(RAW_SCHEMA)
     if marks_root is not None and consumer is not None:
         end = loaded.agg(F.max("load_ltz").alias("consumed_through"))
-        SnapshotTable(spark, marks_root).replace(
-            end.select(F.lit(consumer).alias("consumer"), "consumed_through"))
+        marks = SnapshotTable(spark, marks_root)
+        others = marks.read(MARK_SCHEMA).where(F.col("consumer") != consumer)
+        marks.replace(others.unionByName(end.select(F.lit(consumer).alias("consumer"), "consumed_through")))
     return loaded
 
 

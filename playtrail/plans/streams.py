@@ -17,12 +17,23 @@ from playtrail.streaming import ingest as ig
 from playtrail.tables import RAW_SCHEMA
 
 
+def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name filter that stream a table stored as a folder or as a single file.
+
+    Spark streams folders only, so a single file is picked from its parent.
+    """
+    folder, file = data_dir.rstrip("/"), f"{name}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{file}")
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (f"{folder}/{file}", "*") if status.isDirectory() else (folder, file)
+
+
 def _ingest(spark: SparkSession, data_dir: str, drop_seen_events: bool) -> DataFrame:
     base = run_dir(spark, "ingest")
     d = data_dir.rstrip("/")
     tables = ig.init_tables(spark, f"{base}/tables", raw_base=f"{d}/raw_logs.parquet",
                             history_base=f"{d}/load_history.parquet", key_index=drop_seen_events)
-    arrivals = ig.arrivals_stream(spark, d, "log_files.parquet")
+    arrivals = ig.arrivals_stream(spark, *_stream_source(spark, d, "log_files"))
     query = ig.start_ingest(spark, arrivals, tables, f"{base}/checkpoint", drop_seen_events)
     query.awaitTermination()
     return tables.raw.read(RAW_SCHEMA, since=0)
@@ -41,7 +52,7 @@ def streaming_dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def _complete(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     base = run_dir(spark, name)
     out = SnapshotTable(spark, f"{base}/out")
-    raw = ag.raw_stream(spark, data_dir.rstrip("/"), "raw_logs.parquet")
+    raw = ag.raw_stream(spark, *_stream_source(spark, data_dir, "raw_logs"))
     agg = build(raw)
     ag.run_complete(agg, out, f"{base}/checkpoint").awaitTermination()
     return out.read(agg.schema.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "))

@@ -34,13 +34,18 @@ def hourly_event_counts(raw: DataFrame) -> DataFrame:
                 "user_event", "events")
 
 
-def session_windows(raw: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Gamer sessions: events less than ``gap`` apart share a session; end = last event + gap."""
+def session_windows(raw: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Gamer sessions: events less than the gap apart share a session; end = last event + gap.
+
+    Spark joins events exactly one gap apart, so its windows are a microsecond
+    shorter, and their end is moved back.
+    """
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
     return raw.where(F.col("user_login").isNotNull() & F.col("datetime_iso8601").isNotNull()) \
         .groupBy("user_login", F.session_window("datetime_iso8601", gap).alias("w")) \
         .agg(F.count(F.lit(1)).alias("events")) \
         .select("user_login", F.col("w.start").alias("window_start"),
-                F.col("w.end").alias("window_end"), "events")
+                (F.col("w.end") + F.expr("INTERVAL '0.000001' SECOND")).alias("window_end"), "events")
 
 
 def run_complete(agg: DataFrame, out: SnapshotTable, checkpoint: str, available_now: bool = True,
