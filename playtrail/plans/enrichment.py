@@ -181,9 +181,9 @@ RANGE_LO = 3036938240
 RANGE_HI = 3037003775
 
 
-def range_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows whose address lies in 181.4.0.0/16, both ends included."""
-    return addresses_in_range(read_table(spark, data_dir, "raw_logs"), RANGE_LO, RANGE_HI)
+def range_predicate(spark: SparkSession, data_dir: str, lo: int = RANGE_LO, hi: int = RANGE_HI) -> DataFrame:
+    """Raw rows whose address value lies from ``lo`` to ``hi``, both included; by default in 181.4.0.0/16."""
+    return addresses_in_range(read_table(spark, data_dir, "raw_logs"), lo, hi)
 
 
 def enrichment_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
