@@ -51,11 +51,6 @@ def backfill(spark: SparkSession, files: DataFrame, raw_root: str, quarantine_ro
     return loaded
 
 
-def _records_with_names(files: DataFrame) -> DataFrame:
-    parsed = ld.parse_bodies(ld.latest_versions(files))
-    return ld.explode_records(parsed, ["file_name"])
-
-
 # -- runners --------------------------------------------------------------------
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,17 +96,9 @@ def json_get(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.json_field_values(ld.latest_versions(_files(spark, data_dir)))
 
 
-def _records_any_time(files: DataFrame) -> DataFrame:
-    """Records of every body that is one JSON value without repeated keys (times unchecked)."""
-    parsed = ld.parse_bodies(files)
-    ok = parsed.where(F.col("status").isin(ld.STATUS_OK, ld.STATUS_BAD_TIME)).withColumn(
-        "records", F.coalesce(F.try_variant_get("doc", "$", "array<variant>"), F.array("doc")))
-    return ld.explode_records(ok, ["file_name"])
-
-
 def cast_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text fields of each record as plain unquoted text."""
-    recs = _records_any_time(ld.latest_versions(_files(spark, data_dir)))
+    recs = ld.json_records(ld.latest_versions(_files(spark, data_dir)))
     return recs.select(F.col("file_name").alias("log_file_name"), F.col("pos").alias("log_file_row_id"),
                        *[json_field_as_text(F.col("record"), c).alias(c)
                          for c in ("user_event", "user_login", "ip_address")])
@@ -150,10 +137,7 @@ def bad_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level keys of records across all arrivals, with file and record counts."""
-    parsed = ld.parse_bodies(_files(spark, data_dir))
-    ok = parsed.where(F.col("status").isin(ld.STATUS_OK, ld.STATUS_BAD_TIME)).withColumn(
-        "records", F.coalesce(F.try_variant_get("doc", "$", "array<variant>"), F.array("doc")))
-    recs = ok.select("file_name", F.explode("records").alias("record"))
+    recs = ld.json_records(_files(spark, data_dir))
     keys = recs.select("file_name", F.explode(F.json_object_keys(F.to_json("record"))).alias("key_name"))
     return keys.groupBy("key_name").agg(
         F.countDistinct("file_name").alias("files"), F.count(F.lit(1)).alias("records"))

@@ -28,12 +28,14 @@ RECORD_KEYS = ["datetime_iso8601", "user_event", "user_login", "ip_address"]
 TIME_KEY = "datetime_iso8601"
 
 # The parser stops at the end of the first JSON value and ignores what
-# follows, so the body is wrapped as the first element of a two-element
-# array whose second element is this marker; only a body that is exactly
-# one value yields exactly [value, marker].  The marker is written as a
-# JSON escape so that raw text cannot contain it by accident.
-_END_MARKER_JSON = '"\\u0001end-of-body"'
+# follows, so the records are wrapped as the first of two arrays, the second
+# of which holds this marker; only a body that is exactly one value yields
+# exactly [records, [marker]].  The marker is written as a JSON escape so that
+# raw text cannot contain it by accident.
+_END_MARKER_JSON = '["\\u0001end-of-body"]'
 _END_MARKER = "\u0001end-of-body"
+# Strict JSON, with strings of any length.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _BLANK = " \t\r\n"
 
 STATUS_EMPTY = "empty"
@@ -79,45 +81,48 @@ def latest_versions(files: DataFrame) -> DataFrame:
         "file_name", F.col("v.landed_at").alias("landed_at"), F.col("v.body").alias("body"))
 
 
-def _records(doc: Column) -> Column:
-    """A document's records: its array elements, or the lone value itself."""
-    return F.coalesce(F.try_variant_get(doc, "$", "array<variant>"), F.array(doc))
+def _is_array(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_BLANK)).startswith("[")
 
 
-def parse_bodies(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc`` (variant), ``records`` (array of variant) and ``status`` columns.
+def parse_bodies(files: DataFrame, body: str = "body", check_times: bool = True) -> DataFrame:
+    """Add ``records`` (array of variant) and ``status`` columns.
 
-    ``status`` is ``ok``, ``empty`` or the reason the body is rejected.
-    Rejected and empty bodies get an empty ``records`` array.
+    The records are the elements of a top-level array, or the lone value
+    itself.  Each becomes a variant of its own, so the size limit of a variant
+    (128 MiB) holds for a record and not for a file.
+
+    ``status`` is ``ok``, ``empty`` or the reason the body is rejected; without
+    ``check_times`` only the JSON text is judged.  Rejected and empty bodies
+    get an empty ``records`` array.
     """
     text = F.col(body)
-    wrapped_text = F.concat(F.lit("["), text, F.lit("\n," + _END_MARKER_JSON + "]"))
-    wrapped = F.try_parse_json(wrapped_text)
-    pair = F.try_variant_get(wrapped, "$", "array<variant>")
-    one_value = (F.size(pair) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == _END_MARKER)
     blank = F.btrim(text, F.lit(_BLANK)) == ""
-    doc = F.when(~blank & one_value, F.try_variant_get(wrapped, "$[0]", "variant"))
+    wrapped = F.when(_is_array(text), F.concat(F.lit("["), text, F.lit("\n," + _END_MARKER_JSON + "]"))) \
+        .otherwise(F.concat(F.lit("[["), text, F.lit("\n]," + _END_MARKER_JSON + "]")))
+    parsed = files.withColumn("_parts", F.when(~blank, F.from_json(wrapped, "array<array<variant>>", _JSON_OPTIONS)))
+    parts = F.col("_parts")
+    one_value = ((F.size(parts) == 2) & (F.try_variant_get(F.get(F.get(parts, F.lit(1)), F.lit(0)), "$", "string")
+                                         == _END_MARKER)
+                 & (_is_array(text) | (F.size(F.get(parts, F.lit(0))) == 1)))
     # Only for bodies the variant parser refused: a plain JSON reader that
     # allows repeated keys tells a repeated key apart from broken syntax.
-    repeated = F.when(wrapped.isNull(), F.json_array_length(wrapped_text) == 2)
-    parsed = files.withColumn("doc", doc).withColumn(
-        "_syntax", F.when(blank, F.lit(STATUS_EMPTY))
+    repeated = F.when(parts.isNull(), F.json_array_length(wrapped) == 2)
+    parsed = parsed.withColumn(
+        "status", F.when(blank, F.lit(STATUS_EMPTY))
         .when(one_value, F.lit(STATUS_OK))
         .when(F.coalesce(repeated, F.lit(False)), F.lit(STATUS_REPEATED_KEY))
         .otherwise(F.lit(STATUS_NOT_ONE_VALUE)))
-    recs = F.when(F.col("_syntax") == STATUS_OK, _records(F.col("doc")))
-    parsed = parsed.withColumn("records", recs)
-    bad_time = F.exists(
-        F.col("records"),
-        lambda r: json_field_time_text(r, TIME_KEY).isNotNull()
-        & json_field_as_timestamp_ntz(r, TIME_KEY).isNull(),
-    )
-    status = F.when((F.col("_syntax") == STATUS_OK) & bad_time, F.lit(STATUS_BAD_TIME)) \
-        .otherwise(F.col("_syntax"))
-    return (parsed.withColumn("status", status)
-            .withColumn("records", F.when(F.col("status") == STATUS_OK, F.col("records"))
-                        .otherwise(F.array().cast("array<variant>")))
-            .drop("_syntax"))
+    if check_times:
+        bad_time = F.exists(
+            F.get(parts, F.lit(0)),
+            lambda r: json_field_time_text(r, TIME_KEY).isNotNull()
+            & json_field_as_timestamp_ntz(r, TIME_KEY).isNull(),
+        )
+        parsed = parsed.withColumn("status", F.when((F.col("status") == STATUS_OK) & bad_time, F.lit(STATUS_BAD_TIME))
+                                   .otherwise(F.col("status")))
+    return parsed.withColumn("records", F.when(F.col("status") == STATUS_OK, F.get(parts, F.lit(0)))
+                             .otherwise(F.array().cast("array<variant>"))).drop("_parts")
 
 
 def explode_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
@@ -165,30 +170,27 @@ def scan_whole_files(files: DataFrame) -> DataFrame:
     return latest_versions(files).select("file_name", F.col("body").alias("content"))
 
 
+def json_records(files: DataFrame) -> DataFrame:
+    """Each record of every valid document with its position; times are not checked."""
+    return explode_records(parse_bodies(files, check_times=False), ["file_name"])
+
+
 def json_elements(files: DataFrame) -> DataFrame:
     """Every element of each valid document as JSON text with its 1-based position."""
-    syntax_ok = parse_bodies(files, "body")
-    # Element scanning does not check times; only the JSON shape matters.
-    ok = syntax_ok.where(F.col("status").isin(STATUS_OK, STATUS_BAD_TIME)).withColumn(
-        "records", _records(F.col("doc")))
-    return explode_records(ok, ["file_name"]).select(
+    return json_records(files).select(
         "file_name", F.col("pos").alias("element_pos"), F.to_json("record").alias("element"))
 
 
 def json_documents(files: DataFrame) -> DataFrame:
     """Each valid document whole, as JSON text."""
-    parsed = parse_bodies(files, "body")
-    return parsed.where(F.col("status").isin(STATUS_OK, STATUS_BAD_TIME)) \
-        .select("file_name", F.to_json("doc").alias("doc"))
+    parsed = parse_bodies(files, check_times=False).where(F.col("status") == STATUS_OK)
+    doc = F.when(_is_array(F.col("body")), F.to_json("records")).otherwise(F.to_json(F.get("records", F.lit(0))))
+    return parsed.select("file_name", doc.alias("doc"))
 
 
 def json_field_values(files: DataFrame) -> DataFrame:
     """The four known keys of each record as JSON text (times not checked)."""
-    parsed = parse_bodies(files, "body")
-    ok = parsed.where(F.col("status").isin(STATUS_OK, STATUS_BAD_TIME)).withColumn(
-        "records", _records(F.col("doc")))
-    recs = explode_records(ok, ["file_name"])
-    return recs.select(
+    return json_records(files).select(
         F.col("file_name").alias("log_file_name"), F.col("pos").alias("log_file_row_id"),
         *[json_field_as_json(F.col("record"), k).alias(k) for k in RECORD_KEYS])
 
@@ -215,18 +217,13 @@ def ndjson_records(files: DataFrame, load_ltz: Column | None = None) -> tuple[Da
     not_object = lines.where(~shaped).select("file_name", "pos").withColumn(
         "reason", F.lit("line is not a JSON object"))
     parsed = parse_bodies(lines.where(shaped).withColumnRenamed("line", "body"), "body")
-    is_object = F.schema_of_variant("doc").startswith("OBJECT")
-    reason = F.when(F.col("status") == STATUS_OK,
-                    F.when(is_object, F.lit(None)).otherwise(F.lit("line is not a JSON object"))) \
-        .otherwise(F.col("status"))
-    parsed = parsed.withColumn("reason", reason)
-    good = parsed.where(F.col("reason").isNull()).withColumn("record", F.col("doc"))
+    good = parsed.where(F.col("status") == STATUS_OK).withColumn("record", F.get("records", F.lit(0)))
     rows = good.select(
         F.col("file_name").alias("log_file_name"), F.col("pos").alias("log_file_row_id"),
         *([load_ltz.alias("load_ltz")] if load_ltz is not None else []),
         json_field_as_timestamp_ntz(F.col("record"), "datetime_iso8601").alias("datetime_iso8601"),
         *[json_field_as_text(F.col("record"), k).alias(k)
           for k in ("user_event", "user_login", "ip_address")])
-    skipped = parsed.where(F.col("reason").isNotNull()).select("file_name", "pos", "reason") \
+    skipped = parsed.where(F.col("status") != STATUS_OK).select("file_name", "pos", F.col("status").alias("reason")) \
         .unionByName(not_object).select("file_name", F.col("pos").alias("line_no"), "reason")
     return rows, skipped
