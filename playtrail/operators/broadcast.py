@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a dimension is joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bytes above which a join side is shuffled instead of sent to every executor.
+BROADCAST_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Return ``broadcast(df)`` when its rows take at most ``max_bytes``, else ``df``.
 
-    The count runs once on the (pruned) dimension; beyond the limit the join
-    falls back to a shuffle join, where adaptive execution splits skewed keys.
+    The rows are measured once: eight bytes for each value and for the row
+    itself, plus the lengths of its texts.  Beyond the limit the join falls
+    back to a shuffle join, where adaptive execution splits skewed keys.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    size = df.agg(F.sum(sum(texts, F.lit(8 * (len(df.columns) + 1)).cast("bigint")))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.ip import NETWORK_SIZE, ip_to_int, network_of
-from playtrail.operators.broadcast import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from playtrail.operators.broadcast import BROADCAST_BYTES, broadcast_if_small
 from playtrail.tables import GEO_COLUMNS
 
 _IP = "_ip_int"
@@ -69,7 +69,7 @@ def _join(ev: DataFrame, g: DataFrame, how: str, same_network: bool) -> DataFram
 
 
 def ip_range_join(events: DataFrame, geo: DataFrame, ip_col: str = "ip_address",
-                  how: str = "inner", broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Pair each event with every range of its /16 network that contains its address.
 
     ``how`` may be ``inner``, ``left_semi`` or ``left_anti``.  Invalid or NULL
@@ -79,17 +79,17 @@ def ip_range_join(events: DataFrame, geo: DataFrame, ip_col: str = "ip_address",
     ev = with_ip_value(events, ip_col)
     if how == "inner":
         ev = ev.where(F.col(_IP).isNotNull())
-    g = broadcast_if_small(_blocks_in_own_network(geo), broadcast_rows)
+    g = broadcast_if_small(_blocks_in_own_network(geo), broadcast_bytes)
     return _join(ev, g, how, same_network=True)
 
 
 def ip_range_join_all_networks(events: DataFrame, geo: DataFrame, ip_col: str = "ip_address",
-                               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                               broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Pair each event with every range containing its address, whatever its ``join_key``.
 
     The output keeps the range's stored ``join_key``.
     """
     ev = with_ip_value(events, ip_col).where(F.col(_IP).isNotNull())
     g = _explode_blocks(geo.select(*GEO_COLUMNS), F.col("start_ip_int"), F.col("end_ip_int"))
-    g = broadcast_if_small(g, broadcast_rows)
+    g = broadcast_if_small(g, broadcast_bytes)
     return _join(ev, g, "inner", same_network=False)

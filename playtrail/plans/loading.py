@@ -9,6 +9,8 @@ quarantined with their reason and text instead of failing the load.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,27 +21,32 @@ from playtrail.sinks.snapshots import SnapshotTable
 from playtrail.sources import landing as ld
 from playtrail.tables import RAW_COLUMNS, RAW_SCHEMA, read_table
 
-QUARANTINE_SCHEMA = "file_name string, landed_at timestamp, reason string, body string"
 MARK_SCHEMA = "consumer string, consumed_through timestamp"
 
 
 def backfill(spark: SparkSession, files: DataFrame, raw_root: str, quarantine_root: str,
-             marks_root: str | None = None, consumer: str | None = None) -> DataFrame:
-    """Bulk-load the location into the raw table, replacing it.
+             marks_root: str | None = None, consumer: str | None = None,
+             history_root: str | None = None) -> DataFrame:
+    """Bulk-load the location, one row per file name, into the raw table, replacing it.
 
     Rejected files go to the quarantine table with name, reason and text.
     When a feed consumer is given, its mark starts at the end of the loaded
-    rows, so the backfill itself is not pending for it.
+    rows, so the backfill itself is not pending for it.  With ``history_root``
+    the load history is replaced too, so that a continuous load over the same
+    tables goes on with the files that land later.
     """
-    latest = ld.latest_versions(files)
-    parsed = ld.parse_bodies(latest).cache()
+    table, quarantine = SnapshotTable(spark, raw_root), SnapshotTable(spark, quarantine_root)
+    history = SnapshotTable(spark, history_root) if history_root else None
+    # All tables get the same version, from which a continuous load counts on.
+    version = 1 + max(t.latest_version() for t in (table, quarantine, history) if t)
+    stamp = F.lit(datetime.now(timezone.utc).replace(microsecond=0))
+    parsed = ld.parse_bodies(files).cache()
     try:
-        raw = ld.records_to_raw(ld.explode_records(parsed, ["file_name"]), load_ltz=load_timestamp())
-        table = SnapshotTable(spark, raw_root)
-        table.replace(raw)
-        rejected = parsed.where(~F.col("status").isin(ld.STATUS_OK, ld.STATUS_EMPTY)).select(
-            "file_name", "landed_at", F.col("status").alias("reason"), "body")
-        SnapshotTable(spark, quarantine_root).replace(rejected)
+        raw = ld.records_to_raw(ld.explode_records(parsed, ["file_name"]), load_ltz=stamp)
+        table.write(raw, "replace", version)
+        quarantine.write(ld.rejected_bodies(parsed), "replace", version)
+        if history:
+            history.write(ld.load_outcomes(parsed, stamp), "replace", version)
     finally:
         parsed.unpersist()
     loaded = table.read(RAW_SCHEMA)
@@ -60,8 +67,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load every landing file into a fresh raw table and start a feed at its end."""
     base = run_dir(spark, "backfill")
-    return backfill(spark, _files(spark, data_dir), f"{base}/raw_logs", f"{base}/quarantine",
-                    f"{base}/feed_marks", "enrich_merge")
+    return backfill(spark, ld.latest_versions(_files(spark, data_dir)), f"{base}/raw_logs", f"{base}/quarantine",
+                    f"{base}/feed_marks", "enrich_merge", f"{base}/load_history")
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +139,7 @@ def bad_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = ld.rejected_files(_files(spark, data_dir))
     table = SnapshotTable(spark, run_dir(spark, "quarantine"))
     table.replace(rejected)
-    return table.read(QUARANTINE_SCHEMA).select("file_name", "landed_at", "reason")
+    return table.read(ld.QUARANTINE_SCHEMA).select("file_name", "landed_at", "reason")
 
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:

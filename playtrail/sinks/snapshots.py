@@ -9,8 +9,12 @@ version again (a replayed streaming batch) overwrites it in place.
 
 Layout under the table's root::
 
-    data/version=<n>/part-*.parquet     rows of one write
-    _commits/<version 20 digits>.<mode> commit file; mode is replace or append
+    data/version=<n>/part-*.parquet       rows of one write
+    _commits/<version 20 digits>.<mode>   commit file; mode is replace or append
+    _commits/<version 20 digits>.reserved taken by a writer that has not committed yet
+
+Commit files are empty unless they list paths, so a read opens only those few
+that are not, however many appends the table holds.
 
 A commit file may instead list external paths (one per line) that make up
 the version, which lets a table start from an existing Parquet file without
@@ -45,6 +49,7 @@ class SnapshotTable:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def _commits(self) -> list[tuple[int, str, str]]:
+        """Version, mode and path of each commit file; the path is empty when the file is."""
         fs, p = self._fs_path(f"{self.root}/_commits")
         if not fs.exists(p):
             return []
@@ -55,7 +60,7 @@ class SnapshotTable:
                 continue
             version, mode = name.split(".", 1)
             if version.isdigit() and mode in ("replace", "append"):
-                out.append((int(version), mode, status.getPath().toString()))
+                out.append((int(version), mode, status.getPath().toString() if status.getLen() else ""))
         return sorted(out)
 
     def _read_text(self, path: str) -> str:
@@ -76,6 +81,16 @@ class SnapshotTable:
         finally:
             out.close()
 
+    def _reserve(self) -> int:
+        """A version number that no other writer has taken."""
+        version = self.latest_version() + 1
+        while True:
+            fs, p = self._fs_path(f"{self.root}/_commits/{version:0{_WIDTH}d}.reserved")
+            fs.mkdirs(p.getParent())
+            if fs.createNewFile(p):
+                return version
+            version += 1
+
     def _data_path(self, version: int) -> str:
         return f"{self.root}/data/{_VERSION_COL}={version}"
 
@@ -87,6 +102,10 @@ class SnapshotTable:
         commits = self._commits()
         return commits[-1][0] if commits else -1
 
+    def start_version(self) -> int:
+        """The version of the last replacement, on which all later appends build."""
+        return max((v for v, mode, _ in self._commits() if mode == "replace"), default=0)
+
     def exists(self) -> bool:
         return bool(self._commits())
 
@@ -103,7 +122,7 @@ class SnapshotTable:
         for version, _, commit_path in commits[start:]:
             if since is not None and version <= since:
                 continue
-            listed = self._read_text(commit_path).strip()
+            listed = self._read_text(commit_path).strip() if commit_path else ""
             if listed == _NO_DATA:
                 continue
             out.extend(listed.splitlines() if listed else [self._data_path(version)])
@@ -140,10 +159,13 @@ class SnapshotTable:
         if mode not in ("replace", "append"):
             raise ValueError(mode)
         if version is None:
-            version = self.latest_version() + 1
+            version = self._reserve()
         if partition_by and df.isEmpty():
             self._write_commit(version, mode, [_NO_DATA])
             return version
+        if partition_by:
+            # A few files per partition folder: rows are grouped first, and large groups split.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -160,6 +182,6 @@ class SnapshotTable:
 
     def adopt(self, path: str) -> int:
         """Start (or replace) the table with an existing Parquet path, without copying."""
-        version = self.latest_version() + 1
+        version = self._reserve()
         self._write_commit(version, "replace", [path])
         return version

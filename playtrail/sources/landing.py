@@ -23,6 +23,7 @@ from playtrail.functions.jsonfields import (
     json_field_as_json, json_field_as_text, json_field_as_timestamp_ntz, json_field_time_text,
 )
 from playtrail.functions.times import load_timestamp
+from playtrail.operators.broadcast import broadcast_if_small
 
 RECORD_KEYS = ["datetime_iso8601", "user_event", "user_login", "ip_address"]
 TIME_KEY = "datetime_iso8601"
@@ -38,6 +39,10 @@ _END_MARKER = "\u0001end-of-body"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _BLANK = " \t\r\n"
 
+QUARANTINE_SCHEMA = "file_name string, landed_at timestamp, reason string, body string"
+HISTORY_SCHEMA = ("file_name string, last_load_time timestamp, status string, error_count bigint, "
+                  "first_error string")
+
 STATUS_EMPTY = "empty"
 STATUS_OK = "ok"
 STATUS_NOT_ONE_VALUE = "not exactly one JSON value"
@@ -59,6 +64,18 @@ def read_landing_files(spark: SparkSession, location: str, fmt: str = "wholetext
     else:
         df = reader.format(fmt).load(location)
         body = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    return _arrivals(df, location, body)
+
+
+def stream_landing_files(spark: SparkSession, location: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files that land under ``location``, each as one text, like ``read_landing_files``."""
+    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return _arrivals(reader.load(location), location, F.col("value"))
+
+
+def _arrivals(df: DataFrame, location: str, body: Column) -> DataFrame:
     path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
     root = location.rstrip("/")
     root = root.split(":", 1)[1] if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", root) else root
@@ -74,11 +91,16 @@ def read_landing_files(spark: SparkSession, location: str, fmt: str = "wholetext
 def latest_versions(files: DataFrame) -> DataFrame:
     """Keep, per ``file_name``, only the arrival with the latest ``landed_at``.
 
-    One shuffle on the file name; exact copies of an arrival collapse.
+    Exact copies of an arrival collapse.  Names that arrived more than once
+    are found without reading the bodies; only their bodies are then shuffled.
     """
+    name = F.col("file_name").eqNullSafe(F.col("_name"))
+    repeated = broadcast_if_small(files.groupBy("file_name").count().where("count > 1")
+                                  .select(F.col("file_name").alias("_name")))
+    single = files.join(repeated, name, "left_anti").select("file_name", "landed_at", "body")
     latest = F.max_by(F.struct("landed_at", "body"), F.col("landed_at"))
-    return files.groupBy("file_name").agg(latest.alias("v")).select(
-        "file_name", F.col("v.landed_at").alias("landed_at"), F.col("v.body").alias("body"))
+    return single.union(files.join(repeated, name, "left_semi").groupBy("file_name").agg(latest.alias("v")).select(
+        "file_name", F.col("v.landed_at").alias("landed_at"), F.col("v.body").alias("body")))
 
 
 def _is_array(text: Column) -> Column:
@@ -161,10 +183,25 @@ def raw_events(files: DataFrame, load_ltz: Column | None = None) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """Arrivals whose body is rejected, with the reason and the body kept for inspection."""
-    return parse_bodies(files).where(~F.col("status").isin(STATUS_OK, STATUS_EMPTY)) \
+    return rejected_bodies(parse_bodies(files))
+
+
+def rejected_bodies(parsed: DataFrame) -> DataFrame:
+    """The rejected rows of ``parse_bodies``, in the columns of the quarantine table."""
+    return parsed.where(~F.col("status").isin(STATUS_OK, STATUS_EMPTY)) \
         .select("file_name", "landed_at", F.col("status").alias("reason"), "body")
 
 
+def load_outcomes(parsed: DataFrame, load_time: Column) -> DataFrame:
+    """What became of each file of ``parse_bodies``, in the columns of the load history."""
+    ok = F.col("status").isin(STATUS_OK, STATUS_EMPTY)
+    return parsed.select(
+        "file_name", load_time.alias("last_load_time"),
+        F.when(ok, F.lit("LOADED")).otherwise(F.lit("LOAD_FAILED")).alias("status"),
+        F.when(ok, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("error_count"),
+        F.when(ok, F.lit(None).cast("string")).otherwise(F.col("status")).alias("first_error"))
+
+
 def scan_whole_files(files: DataFrame) -> DataFrame:
     """One row per file name: the latest version's text, byte for byte."""
     return latest_versions(files).select("file_name", F.col("body").alias("content"))

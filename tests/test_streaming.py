@@ -8,6 +8,9 @@ import datetime as dt
 import pytest
 
 from playtrail.plans import streams as st
+from playtrail.plans.loading import backfill
+from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sources.landing import read_landing_files, stream_landing_files
 from playtrail.streaming import ingest as ig
 from tests import brute_force as bf
 from tests.helpers import assert_same, duck, duck_rows, rows_of
@@ -125,3 +128,35 @@ def test_dedup_across_batches_and_the_starting_table(spark, tmp_path):
     got = sorted((r.log_file_name, r.log_file_row_id) for r in tables.raw.read(ig.RAW_SCHEMA, since=0).collect())
     assert got == [("a.json", 1), ("a.json", 4), ("b.json", 2), ("b.json", 3)]
     assert len(tables.raw.versions()) == 3
+
+
+def test_continuous_load_goes_on_after_bulk_loads(spark, tmp_path):
+    # Made-up JSON files in a real folder.
+    folder, root = tmp_path / "landing", str(tmp_path / "state")
+    folder.mkdir()
+    roots = {"raw_root": f"{root}/raw_logs", "quarantine_root": f"{root}/quarantine",
+             "history_root": f"{root}/load_history"}
+
+    def stream(checkpoint):
+        tables = ig.init_tables(spark, root, key_index=True)
+        arrivals = stream_landing_files(spark, str(folder), files_per_trigger=1)
+        ig.start_ingest(spark, arrivals, tables, f"{root}/{checkpoint}").awaitTermination()
+        return collections.Counter(r.log_file_name for r in tables.raw.read(ig.RAW_SCHEMA).collect())
+
+    (folder / "a b+c.json").write_text(_body("a", 3))
+    (folder / "bad.json").write_text("[1,")
+    backfill(spark, read_landing_files(spark, str(folder)), **roots)
+    (folder / "later.json").write_text(_body("b", 2))
+    assert stream("cp") == {"a b+c.json": 3, "later.json": 2}
+    backfill(spark, read_landing_files(spark, str(folder)), **roots)
+    (folder / "last.json").write_text(_body("c", 1))
+    assert stream("cp") == {"a b+c.json": 3, "later.json": 2, "last.json": 1}
+    assert stream("new-cp") == {"a b+c.json": 3, "later.json": 2, "last.json": 1}
+
+
+def test_reads_open_no_commit_file_of_an_append(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path / "t"))
+    for i in range(4):
+        table.append(spark.range(i, i + 1))
+    monkeypatch.setattr(SnapshotTable, "_read_text", lambda *_: pytest.fail("opened a commit file"))
+    assert sorted(r.id for r in table.read("id bigint").collect()) == [0, 1, 2, 3]
