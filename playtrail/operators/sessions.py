@@ -45,10 +45,12 @@ def with_previous_time(events: DataFrame, user_col: str, time_col: str,
 
 
 def sessionize(events: DataFrame, user_col: str, time_col: str, gap_seconds: int = 1800,
-               chunk_seconds: int = 3600) -> DataFrame:
+               chunk_seconds: int = 3600, squared_gaps: bool = False) -> DataFrame:
     """One row per session: ``user_col``, session_start, session_end, events.
 
-    Rows with a NULL user or time are ignored; repeated rows count.
+    Rows with a NULL user or time are ignored; repeated rows count.  With
+    ``squared_gaps`` a column of that name adds up the squared seconds between
+    the session's events, from which their regularity follows.
     """
     gap = gap_seconds * 1_000_000
     e = with_previous_time(events.select(user_col, time_col), user_col, time_col, chunk_seconds)
@@ -65,10 +67,11 @@ def sessionize(events: DataFrame, user_col: str, time_col: str, gap_seconds: int
         .withColumn("_carry", F.max("_chunk_start").over(before)).drop("_chunk_start")
     e = e.join(open_at_end, ["_u", "_c"]) \
         .withColumn("_session", F.coalesce("_open", "_carry"))
-    return e.groupBy("_u", "_session").agg(
-        F.min("_t").alias("session_start"), F.max("_t").alias("session_end"),
-        F.count(F.lit(1)).alias("events")).select(
-        F.col("_u").alias(user_col), "session_start", "session_end", "events")
+    aggs = [F.min("_t").alias("session_start"), F.max("_t").alias("session_end"), F.count(F.lit(1)).alias("events")]
+    if squared_gaps:
+        gap_seconds_before = F.when(~starts, (F.col("_us") - F.col("_prev")) / F.lit(1_000_000.0))
+        aggs.append(F.coalesce(F.sum(F.pow(gap_seconds_before, F.lit(2))), F.lit(0.0)).alias("squared_gaps"))
+    return e.groupBy("_u", "_session").agg(*aggs).withColumnRenamed("_u", user_col).drop("_session")
 
 
 def session_seconds(sessions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.ip import is_valid_ipv4
-from playtrail.operators.sessions import session_seconds, sessionize, with_previous_time
+from playtrail.operators.sessions import session_seconds, sessionize
 from playtrail.session import shared_dir
 from playtrail.tables import read_table
 
@@ -25,6 +25,10 @@ DAY_PARTS = {"night": (0, 6), "morning": (6, 12), "afternoon": (12, 18), "evenin
 SEGMENTS = 6
 LONG_SESSION_SECONDS = 4 * 3600
 BOT_THRESHOLD = 0.6
+# Gaps within sessions from which their regularity is judged.
+MIN_GAPS = 10
+# Share of all events at which a login's volume counts fully towards its score.
+BOT_SHARE = 0.1
 
 
 def local_profile(enhanced: DataFrame) -> DataFrame:
@@ -43,26 +47,23 @@ def event_mix(raw: DataFrame) -> DataFrame:
     name = F.lower(F.trim("user_event"))
     aggs = [F.avg(F.when(name == ev, 1.0).otherwise(0.0)).alias(f"{ev}_share") for ev in MIX_EVENTS]
     return raw.where(F.col("user_login").isNotNull()).groupBy("user_login").agg(
-        F.count(F.lit(1)).alias("events"), *aggs)
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(F.date_trunc("hour", "datetime_iso8601")).alias("active_hours"), *aggs)
 
 
 def session_profile(raw: DataFrame) -> DataFrame:
-    s = session_seconds(sessionize(raw, "user_login", "datetime_iso8601"))
+    """Per login: its sessions, their lengths, and how regularly events follow each other within them.
+
+    ``gap_cv`` is the coefficient of variation of the gaps; the pauses between
+    sessions, which would outweigh them, do not count.  Few gaps give NULL.
+    """
+    s = session_seconds(sessionize(raw, "user_login", "datetime_iso8601", squared_gaps=True))
+    gaps, mean = F.sum(F.col("events") - 1), F.sum("seconds") / F.sum(F.col("events") - 1)
+    spread = F.sqrt(F.greatest(F.sum("squared_gaps") / gaps - mean * mean, F.lit(0.0)))
     return s.groupBy("user_login").agg(
         F.count(F.lit(1)).alias("sessions"), F.avg("seconds").alias("avg_session_seconds"),
         F.avg(F.when(F.col("seconds") >= LONG_SESSION_SECONDS, 1.0).otherwise(0.0)).alias("long_session_share"),
-        F.count_distinct(F.to_date("session_start")).alias("active_days"))
-
-
-def gap_profile(raw: DataFrame) -> DataFrame:
-    """Per login: active hours and the coefficient of variation of gaps between events."""
-    e = with_previous_time(raw.select("user_login", "datetime_iso8601"), "user_login", "datetime_iso8601")
-    gap = (F.col("_us") - F.col("_prev")) / F.lit(1_000_000.0)
-    g = e.groupBy(F.col("_u").alias("user_login")).agg(
-        F.count_distinct("_c").alias("active_hours"), F.avg(gap).alias("gap_mean"),
-        F.stddev_pop(gap).alias("gap_std"))
-    cv = F.when(F.col("gap_mean") > 0, F.col("gap_std") / F.col("gap_mean"))
-    return g.select("user_login", "active_hours", cv.alias("gap_cv"))
+        F.when((gaps >= MIN_GAPS) & (F.sum("seconds") > 0), spread / mean).alias("gap_cv"))
 
 
 def address_profile(raw: DataFrame) -> DataFrame:
@@ -75,24 +76,31 @@ def address_profile(raw: DataFrame) -> DataFrame:
 
 
 def gamer_features(raw: DataFrame, enhanced: DataFrame) -> DataFrame:
-    f = event_mix(raw).join(session_profile(raw), "user_login", "left") \
-        .join(local_profile(enhanced), "user_login", "left")
-    return f.na.fill(0.0)
+    """One row per login; shares of local time are NULL where no local time is known."""
+    return event_mix(raw).join(session_profile(raw).drop("gap_cv").na.fill(0.0), "user_login", "left") \
+        .na.fill(0.0).join(local_profile(enhanced), "user_login", "left")
 
 
 def behaviour_segments(raw: DataFrame, enhanced: DataFrame, k: int = SEGMENTS, seed: int = 42) -> DataFrame:
-    """Assign every gamer to one of ``k`` play-pattern segments with k-means."""
+    """Assign every gamer to one of ``k`` play-pattern segments with k-means.
+
+    Where a gamer's local times are unknown, the averages of the others stand
+    in for them, so that missing data does not make a segment of its own.
+    """
     shared_dir(raw.sparkSession)
     f = gamer_features(raw, enhanced).withColumn(
         "log_events", F.log1p("events")).withColumn("log_session", F.log1p("avg_session_seconds"))
-    cols = ([f"{p}_share" for p in DAY_PARTS] + ["weekend_share", "log_events", "log_session",
-                                                  "long_session_share"] + [f"{e}_share" for e in MIX_EVENTS])
-    vec = VectorAssembler(inputCols=cols, outputCol="raw_features").transform(f)
+    local = [f"{p}_share" for p in DAY_PARTS] + ["weekend_share"]
+    cols = ([f"{c}_or_mean" for c in local] + ["log_events", "log_session", "long_session_share"]
+            + [f"{e}_share" for e in MIX_EVENTS])
     # k-means passes over its input once per iteration; the per-gamer table is
     # persisted (one row per gamer, not per event) so the feature pipeline over
     # the raw events runs once, and written out so the result does not depend on it.
-    vec = vec.persist()
+    f = f.persist()
     try:
+        means = f.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in local]).first()
+        vec = VectorAssembler(inputCols=cols, outputCol="raw_features").transform(
+            f.withColumns({f"{c}_or_mean": F.coalesce(c, F.lit(means[c])) for c in local}))
         scaled = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True) \
             .fit(vec).transform(vec)
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(scaled)
@@ -102,33 +110,34 @@ def behaviour_segments(raw: DataFrame, enhanced: DataFrame, k: int = SEGMENTS, s
             *[f"{e}_share" for e in MIX_EVENTS])
         return out.checkpoint()
     finally:
-        vec.unpersist()
+        f.unpersist()
 
 
 def bot_scores(raw: DataFrame, enhanced: DataFrame) -> DataFrame:
     """Score each login 0..1 for automated play; ``likely_bot`` above the threshold.
 
-    The score averages five signals: a high event rate per active hour
-    (relative to the 95th percentile of all logins), regular spacing (low
-    variation of gaps), coverage of the 24 local hours, a share of very long
-    sessions, and use of addresses shared by many logins.
+    The score averages six signals: a high event rate per active hour
+    (relative to the 95th percentile of all logins), a large share of
+    all events, regular spacing within sessions, coverage of the 24 local
+    hours, a share of very long sessions, and use of addresses shared by many
+    logins.
     """
     shared_dir(raw.sparkSession)
-    f = event_mix(raw).join(gap_profile(raw), "user_login", "left") \
-        .join(session_profile(raw), "user_login", "left") \
+    f = event_mix(raw).join(session_profile(raw), "user_login", "left") \
         .join(local_profile(enhanced).select("user_login", "hours_covered"), "user_login", "left") \
         .join(address_profile(raw), "user_login", "left")
     f = f.withColumn("events_per_active_hour", F.col("events") / F.greatest(F.col("active_hours"), F.lit(1)))
     # The per-login table feeds both the rate percentile and the scores.
     f = f.checkpoint()
-    p95 = f.agg(F.percentile_approx("events_per_active_hour", 0.95, 10_000)).first()[0] or 1.0
-    rate = F.least(F.col("events_per_active_hour") / F.lit(float(p95)), F.lit(1.0))
+    usual_rate, total = f.agg(F.percentile_approx("events_per_active_hour", 0.95, 10_000), F.sum("events")).first()
+    rate = F.least(F.col("events_per_active_hour") / F.lit(float(usual_rate or 1)), F.lit(1.0))
+    volume = F.least(F.col("events") / F.lit(BOT_SHARE * (total or 1)), F.lit(1.0))
     regular = F.when(F.col("gap_cv").isNull(), F.lit(0.0)).otherwise(
         F.lit(1.0) - F.least(F.col("gap_cv"), F.lit(1.0)))
     coverage = F.coalesce(F.col("hours_covered"), F.lit(0)) / F.lit(24.0)
     long_share = F.coalesce(F.col("long_session_share"), F.lit(0.0))
     shared = F.least(F.coalesce(F.col("max_address_logins"), F.lit(1)) / F.lit(50.0), F.lit(1.0))
-    score = (rate + regular + coverage + long_share + shared) / F.lit(5.0)
+    score = (rate + volume + regular + coverage + long_share + shared) / F.lit(6.0)
     return f.select("user_login", "events", "events_per_active_hour", "gap_cv",
                     F.coalesce("hours_covered", F.lit(0)).alias("hours_covered"), "sessions",
                     "avg_session_seconds", "long_session_share", "addresses", "max_address_logins",

@@ -7,6 +7,7 @@ import random
 
 from playtrail.plans import segments as sg
 from playtrail.tables import ENRICHED_SCHEMA, RAW_SCHEMA
+from tests.conftest import data_root
 
 
 def _made_up_rows(spark):
@@ -50,3 +51,9 @@ def test_segments_cover_every_gamer_once(spark):
     seg = {r.gamer_name: r.segment for r in rows}
     assert all(0 <= s < 3 for s in seg.values())
     assert seg["farm_bot"] not in {seg[f"human_{g}"] for g in range(12)}
+
+
+def test_only_the_grinding_account_of_the_test_tables_is_flagged(spark):
+    folder = f"{data_root()}/sf0.01"
+    raw, enh = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("raw_logs", "events_enhanced"))
+    assert [r.user_login for r in sg.bot_scores(raw, enh).where("likely_bot").collect()] == ["grindbot_0"]
