@@ -13,7 +13,7 @@ final per-session aggregate is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.times import epoch_micros_ntz
@@ -45,15 +45,18 @@ def with_previous_time(events: DataFrame, user_col: str, time_col: str,
 
 
 def sessionize(events: DataFrame, user_col: str, time_col: str, gap_seconds: int = 1800,
-               chunk_seconds: int = 3600, squared_gaps: bool = False) -> DataFrame:
+               chunk_seconds: int = 3600, squared_gaps: bool = False,
+               extra: dict[str, Column] | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per session: ``user_col``, session_start, session_end, events.
 
     Rows with a NULL user or time are ignored; repeated rows count.  With
     ``squared_gaps`` a column of that name adds up the squared seconds between
-    the session's events, from which their regularity follows.
+    the session's events, from which their regularity follows.  ``extra``
+    names further aggregates over the session's events, which may use the
+    event ``columns`` listed.
     """
     gap = gap_seconds * 1_000_000
-    e = with_previous_time(events.select(user_col, time_col), user_col, time_col, chunk_seconds)
+    e = with_previous_time(events.select(user_col, time_col, *columns), user_col, time_col, chunk_seconds)
     in_chunk = Window.partitionBy("_u", "_c").orderBy("_us")
     before = Window.partitionBy("_u").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
     starts = F.col("_prev").isNull() | ((F.col("_us") - F.col("_prev")) >= F.lit(gap))
@@ -71,6 +74,7 @@ def sessionize(events: DataFrame, user_col: str, time_col: str, gap_seconds: int
     if squared_gaps:
         gap_seconds_before = F.when(~starts, (F.col("_us") - F.col("_prev")) / F.lit(1_000_000.0))
         aggs.append(F.coalesce(F.sum(F.pow(gap_seconds_before, F.lit(2))), F.lit(0.0)).alias("squared_gaps"))
+    aggs += [column.alias(name) for name, column in (extra or {}).items()]
     return e.groupBy("_u", "_session").agg(*aggs).withColumnRenamed("_u", user_col).drop("_session")
 
 

@@ -21,8 +21,8 @@ from playtrail.sources.lookup import clean_hour_labels
 from playtrail.tables import ENRICHED_SCHEMA, GEO_COLUMNS, RAW_COLUMNS, read_table
 
 
-def enrich(raw: DataFrame, geo: DataFrame, hour_labels: DataFrame) -> DataFrame:
-    """Enrich raw events into the eleven published columns.
+def enrich(raw: DataFrame, geo: DataFrame, hour_labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Enrich raw events into the eleven published columns, followed by the raw columns in ``keep``.
 
     Rows with an invalid or NULL address, no containing range, a NULL event
     time or a NULL time zone drop out; overlapping ranges give several rows.
@@ -40,7 +40,7 @@ def enrich(raw: DataFrame, geo: DataFrame, hour_labels: DataFrame) -> DataFrame:
         F.col("timezone").alias("gamer_ltz_name"),
         F.col("game_event_ltz"),
         day_name(F.col("game_event_ltz")).alias("dow_name"),
-        F.col("tod_name"),
+        F.col("tod_name"), *keep,
     )
 
 

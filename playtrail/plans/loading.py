@@ -26,14 +26,15 @@ MARK_SCHEMA = "consumer string, consumed_through timestamp"
 
 def backfill(spark: SparkSession, files: DataFrame, raw_root: str, quarantine_root: str,
              marks_root: str | None = None, consumer: str | None = None,
-             history_root: str | None = None) -> DataFrame:
+             history_root: str | None = None, listed: DataFrame | None = None) -> DataFrame:
     """Bulk-load the location, one row per file name, into the raw table, replacing it.
 
     Rejected files go to the quarantine table with name, reason and text.
     When a feed consumer is given, its mark starts at the end of the loaded
     rows, so the backfill itself is not pending for it.  With ``history_root``
     the load history is replaced too, so that a continuous load over the same
-    tables goes on with the files that land later.
+    tables goes on with the files that land later.  ``listed`` may name all
+    files of the location; those missing from ``files`` count as loaded and empty.
     """
     table, quarantine = SnapshotTable(spark, raw_root), SnapshotTable(spark, quarantine_root)
     history = SnapshotTable(spark, history_root) if history_root else None
@@ -46,7 +47,11 @@ def backfill(spark: SparkSession, files: DataFrame, raw_root: str, quarantine_ro
         table.write(raw, "replace", version)
         quarantine.write(ld.rejected_bodies(parsed), "replace", version)
         if history:
-            history.write(ld.load_outcomes(parsed, stamp), "replace", version)
+            outcomes = ld.load_outcomes(parsed, stamp)
+            if listed is not None:
+                empty = listed.join(parsed, "file_name", "left_anti").withColumn("status", F.lit(ld.STATUS_EMPTY))
+                outcomes = outcomes.union(ld.load_outcomes(empty, stamp))
+            history.write(outcomes, "replace", version)
     finally:
         parsed.unpersist()
     loaded = table.read(RAW_SCHEMA)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtrail.plans.loading import backfill
 from playtrail.session import run_dir
 from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sources.landing import landing_file_names, read_landing_files, stream_landing_files
 from playtrail.streaming import aggregates as ag
 from playtrail.streaming import ingest as ig
 from playtrail.tables import RAW_SCHEMA
@@ -49,6 +51,20 @@ def streaming_dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, drop_seen_events=True)
 
 
+def bulk_load_folder(spark: SparkSession, location: str, root: str, consumer: str = "enrich_merge") -> DataFrame:
+    """Load all files now under ``location`` into new tables under ``root``, and start the change feed after them."""
+    return backfill(spark, read_landing_files(spark, location), f"{root}/tables/raw_logs", f"{root}/tables/quarantine",
+                    f"{root}/tables/feed_marks", consumer, f"{root}/tables/load_history",
+                    landing_file_names(spark, location))
+
+
+def load_new_files(spark: SparkSession, location: str, root: str) -> DataFrame:
+    """Stream the files under ``location`` whose names the tables under ``root`` have not handled; return the raw table."""
+    tables = ig.init_tables(spark, f"{root}/tables")
+    ig.start_ingest(spark, stream_landing_files(spark, location), tables, f"{root}/checkpoint").awaitTermination()
+    return tables.raw.read(RAW_SCHEMA)
+
+
 def _complete(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     base = run_dir(spark, name)
     out = SnapshotTable(spark, f"{base}/out")

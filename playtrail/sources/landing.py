@@ -75,17 +75,23 @@ def stream_landing_files(spark: SparkSession, location: str, files_per_trigger:
     return _arrivals(reader.load(location), location, F.col("value"))
 
 
-def _arrivals(df: DataFrame, location: str, body: Column) -> DataFrame:
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+def landing_file_names(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_name`` of every file under ``location``, those without any content included, which Spark never reads."""
+    paths = spark.read.option("recursiveFileLookup", True).text(location).inputFiles()
+    return spark.createDataFrame([(p,) for p in paths], "path string").select(_file_name(F.col("path"), location))
+
+
+def _file_name(path: Column, location: str) -> Column:
+    path = F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
     root = location.rstrip("/")
     root = root.split(":", 1)[1] if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", root) else root
     root = "/" + root.lstrip("/")
-    start = F.instr(path, root) + F.lit(len(root) + 1)
-    return df.select(
-        path.substr(start, F.lit(1 << 30)).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        body.alias("body"),
-    )
+    return path.substr(F.instr(path, root) + F.lit(len(root) + 1), F.lit(1 << 30)).alias("file_name")
+
+
+def _arrivals(df: DataFrame, location: str, body: Column) -> DataFrame:
+    return df.select(_file_name(F.col("_metadata.file_path"), location),
+                     F.col("_metadata.file_modification_time").alias("landed_at"), body.alias("body"))
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
