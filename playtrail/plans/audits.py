@@ -9,7 +9,7 @@ from playtrail.functions.ip import is_valid_ipv4
 from playtrail.functions.times import epoch_micros_ntz
 from playtrail.operators.geo import ip_range_join
 from playtrail.operators.merge import time_bounds
-from playtrail.plans.enrichment import _ip_value_sql, drop_reasons, enrich
+from playtrail.plans.enrichment import ip_value_sql, drop_reasons, enrich
 from playtrail.plans.feed import consume, pending
 from playtrail.session import run_dir
 from playtrail.sinks.snapshots import SnapshotTable
@@ -97,7 +97,7 @@ _PLACE_SQL = "g.join_key = p.v // 65536 * 65536 AND p.v BETWEEN g.start_ip_int A
 
 
 def _pending_sql(consumer: str) -> str:
-    return (f"SELECT *, row_number() OVER () AS id, {_ip_value_sql('ip_address')} AS v FROM raw_logs WHERE load_ltz > "
+    return (f"SELECT *, row_number() OVER () AS id, {ip_value_sql('ip_address')} AS v FROM raw_logs WHERE load_ltz > "
             f"(SELECT consumed_through FROM feed_marks WHERE consumer = '{consumer}')")
 
 

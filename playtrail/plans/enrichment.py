@@ -208,7 +208,7 @@ _OCTET_RE = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
 _VALID_IP_RE = _OCTET_RE + r"(\." + _OCTET_RE + "){3}"
 
 
-def _ip_value_sql(col: str) -> str:
+def ip_value_sql(col: str) -> str:
     return (f"CASE WHEN regexp_full_match({col}, '{_VALID_IP_RE}') THEN "
             f"CAST(split_part({col}, '.', 1) AS BIGINT) * 16777216 + "
             f"CAST(split_part({col}, '.', 2) AS BIGINT) * 65536 + "
@@ -217,20 +217,20 @@ def _ip_value_sql(col: str) -> str:
 
 
 IP_TO_INT_SQL = f"""
-SELECT DISTINCT ip_address, {_ip_value_sql('ip_address')} AS ip_int FROM raw_logs
+SELECT DISTINCT ip_address, {ip_value_sql('ip_address')} AS ip_int FROM raw_logs
 """
 
 IP_JOIN_KEY_SQL = f"""
-SELECT DISTINCT ip_address, ({_ip_value_sql('ip_address')}) // 65536 * 65536 AS join_key FROM raw_logs
+SELECT DISTINCT ip_address, ({ip_value_sql('ip_address')}) // 65536 * 65536 AS join_key FROM raw_logs
 """
 
 RANGE_PREDICATE_SQL = f"""
 SELECT log_file_name, log_file_row_id, load_ltz, datetime_iso8601, user_event, user_login, ip_address
-FROM raw_logs WHERE ({_ip_value_sql('ip_address')}) BETWEEN 3036938240 AND 3037003775
+FROM raw_logs WHERE ({ip_value_sql('ip_address')}) BETWEEN 3036938240 AND 3037003775
 """
 
 IP_RANGE_JOIN_SQL = f"""
-WITH r AS (SELECT *, {_ip_value_sql('ip_address')} AS v FROM raw_logs)
+WITH r AS (SELECT *, {ip_value_sql('ip_address')} AS v FROM raw_logs)
 SELECT r.log_file_name, r.log_file_row_id, r.load_ltz, r.datetime_iso8601, r.user_event,
        r.user_login, r.ip_address, g.join_key, g.start_ip_int, g.end_ip_int, g.city, g.region,
        g.country, g.timezone
@@ -238,7 +238,7 @@ FROM r JOIN geo_ranges g ON g.join_key = r.v // 65536 * 65536 AND r.v BETWEEN g.
 """
 
 IP_RANGE_JOIN_ALL_BUCKETS_SQL = f"""
-WITH r AS (SELECT *, {_ip_value_sql('ip_address')} AS v FROM raw_logs)
+WITH r AS (SELECT *, {ip_value_sql('ip_address')} AS v FROM raw_logs)
 SELECT r.log_file_name, r.log_file_row_id, r.load_ltz, r.datetime_iso8601, r.user_event,
        r.user_login, r.ip_address, g.join_key, g.start_ip_int, g.end_ip_int, g.city, g.region,
        g.country, g.timezone
@@ -250,7 +250,7 @@ _LOCAL_TIME_SQL = "timezone(g.timezone, timezone('UTC', r.datetime_iso8601))"
 def enrichment_sql(source: str) -> str:
     """DuckDB statement enriching the rows of relation ``source`` (raw columns)."""
     return f"""
-WITH r AS (SELECT *, {_ip_value_sql('ip_address')} AS v FROM {source}),
+WITH r AS (SELECT *, {ip_value_sql('ip_address')} AS v FROM {source}),
 located AS (
   SELECT r.ip_address, r.user_login AS gamer_name, r.user_event AS game_event_name,
          r.datetime_iso8601 AS game_event_utc, g.city, g.region, g.country,
@@ -268,7 +268,7 @@ FROM located l JOIN hour_labels h ON CAST(hour(l.game_event_ltz) AS INTEGER) = h
 ENRICHED_EVENTS_SQL = enrichment_sql("raw_logs")
 
 CONVERT_TIMEZONE_SQL = f"""
-WITH r AS (SELECT *, {_ip_value_sql('ip_address')} AS v FROM raw_logs)
+WITH r AS (SELECT *, {ip_value_sql('ip_address')} AS v FROM raw_logs)
 SELECT r.user_login AS gamer_name, r.datetime_iso8601 AS game_event_utc,
        g.timezone AS gamer_ltz_name, {_LOCAL_TIME_SQL} AS game_event_ltz
 FROM r JOIN geo_ranges g ON g.join_key = r.v // 65536 * 65536
@@ -295,7 +295,7 @@ SELECT hour, trim(tod_name, ' ' || chr(9) || chr(13) || chr(10)) AS tod_name FRO
 """
 
 ENRICHMENT_DROP_AUDIT_SQL = f"""
-WITH r AS (SELECT *, {_ip_value_sql('ip_address')} AS v FROM raw_logs),
+WITH r AS (SELECT *, {ip_value_sql('ip_address')} AS v FROM raw_logs),
 flags AS (
   SELECT r.*,
     EXISTS (SELECT 1 FROM geo_ranges g WHERE g.join_key = r.v // 65536 * 65536

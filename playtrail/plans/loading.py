@@ -86,11 +86,20 @@ def load_timestamp_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_events(spark, data_dir).select("log_file_name", "log_file_row_id", "load_ltz")
 
 
-def file_scan(spark: SparkSession, data_dir: str, fmt: str = "wholetext") -> DataFrame:
-    """Each file of the location (latest version per name) as whole text."""
-    if fmt != "wholetext":
-        raise ValueError("the landing table holds whole-text files only")
-    return ld.scan_whole_files(_files(spark, data_dir))
+def file_scan(spark: SparkSession, data_dir: str, format: str = "text", strip_outer_array: bool = True) -> DataFrame:
+    """Each file of the location (latest version per name) as ``file_name, content``.
+
+    ``text`` gives the whole text of every file.  ``json`` gives JSON documents,
+    of which arrays are split into their elements with ``strip_outer_array``;
+    files that are not exactly one JSON value give no rows.
+    """
+    if format == "text":
+        return ld.scan_whole_files(_files(spark, data_dir))
+    if format != "json":
+        raise ValueError(f"unknown format {format!r}; use 'text' or 'json'")
+    files = ld.latest_versions(_files(spark, data_dir))
+    parts = ld.json_elements(files) if strip_outer_array else ld.json_documents(files)
+    return parts.select("file_name", F.col("element" if strip_outer_array else "doc").alias("content"))
 
 
 def json_array_scan(spark: SparkSession, data_dir: str) -> DataFrame:
