@@ -38,8 +38,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
-    return packed_sequences(docs)
+    """Pack the remaining documents, as they are now, into training sequences with their contents."""
+    return packed_sequences(docs, contents=True)
 
 
 STAGES = [

@@ -26,6 +26,8 @@ from playtrail.tables import read_table
 SEQUENCE_LENGTHS = (2048, 4096, 8192, 16384)
 # Documents packed together: enough for full sequences, little for a task's memory.
 GROUP_DOCS = 20_000
+# Bytes of texts that a task holds at once, besides its last batch, when sequences carry their contents.
+GROUP_BYTES = 64_000_000
 # Tokens that a sequence costs besides its length, for the work that each one adds.
 FIXED_COST = 64
 
@@ -72,7 +74,7 @@ def pack(sizes: Sequence[int], lengths: Sequence[int] = SEQUENCE_LENGTHS) -> lis
 
 
 def packed_sequences(docs: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS, size: Column | None = None,
-                     group_docs: int = GROUP_DOCS) -> DataFrame:
+                     group_docs: int = GROUP_DOCS, contents: bool = False) -> DataFrame:
     """Training sequences that hold every token of every document exactly once.
 
     Returns one row per sequence: its permitted ``sequence_length``, the tokens
@@ -82,7 +84,13 @@ def packed_sequences(docs: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS,
     mark.  Documents of size zero or less are left out.  Repeated rows are
     packed as often as they occur.  Columns other than ``doc_id`` and ``text``
     are ignored unless ``size`` uses them.
+
+    With ``contents``, each piece also has its UTF-8 bytes as ``content``.  The
+    last piece of a document is one token longer than that, for the end mark.
+    This needs the default ``size``.
     """
+    if contents and size is not None:
+        raise ValueError("contents are bytes, so they need the default size")
     lengths = sorted(set(lengths))
     if not lengths or lengths[0] < 1:
         raise ValueError("lengths must be positive")
@@ -90,30 +98,38 @@ def packed_sequences(docs: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS,
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1 if size is None else size
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def packed(ids: list, sizes: list[int], schema: pa.Schema) -> pa.RecordBatch:
-        pieces = [(i, start, min(largest, n - start)) for i, n in zip(ids, sizes) for start in range(0, n, largest)]
+    fields = ("doc_id", "start", "length", "content")[:3 + contents]
+
+    def packed(ids: list, sizes: list[int], texts: list[bytes | None], schema: pa.Schema) -> pa.RecordBatch:
+        pieces = [(i, start, min(largest, n - start), (text or b"")[start:start + largest])
+                  for i, n, text in zip(ids, sizes, texts) for start in range(0, n, largest)]
         rows = [{"sequence_length": length, "used": sum(pieces[p][2] for p in content),
-                 "pieces": [dict(zip(("doc_id", "start", "length"), pieces[p])) for p in content]}
+                 "pieces": [dict(zip(fields, pieces[p])) for p in content]}
                 for length, content in pack([p[2] for p in pieces], lengths)]
         return pa.RecordBatch.from_pylist(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sizes, schema = [], [], None
+        ids, sizes, texts, schema = [], [], [], None
         for batch in batches:
-            schema = schema or pa.schema([
-                ("sequence_length", pa.int64()), ("used", pa.int64()),
-                ("pieces", pa.list_(pa.struct([("doc_id", batch.schema.field(0).type), ("start", pa.int64()),
-                                               ("length", pa.int64())])))])
+            types = (batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary())
+            schema = schema or pa.schema([("sequence_length", pa.int64()), ("used", pa.int64()),
+                                          ("pieces", pa.list_(pa.struct(list(zip(fields, types)))))])
             ids += batch.column(0).to_pylist()
             sizes += batch.column(1).to_pylist()
+            texts += batch.column(2).to_pylist() if contents else [None] * len(batch)
             while len(ids) >= group_docs:
-                yield packed(ids[:group_docs], sizes[:group_docs], schema)
-                ids, sizes = ids[group_docs:], sizes[group_docs:]
+                yield packed(ids[:group_docs], sizes[:group_docs], texts[:group_docs], schema)
+                ids, sizes, texts = ids[group_docs:], sizes[group_docs:], texts[group_docs:]
+            if contents and sum(sizes) >= GROUP_BYTES:
+                yield packed(ids, sizes, texts, schema)
+                ids, sizes, texts = [], [], []
         if ids:
-            yield packed(ids, sizes, schema)
+            yield packed(ids, sizes, texts, schema)
 
-    return docs.select("doc_id", size.cast("bigint").alias("size")).where("size > 0").mapInArrow(
-        run, f"sequence_length bigint, used bigint, pieces array<struct<doc_id: {id_type}, start: bigint, length: bigint>>")
+    text = [F.col("text").cast("binary").alias("text")] if contents else []
+    return docs.select("doc_id", size.cast("bigint").alias("size"), *text).where("size > 0").mapInArrow(
+        run, f"sequence_length bigint, used bigint, pieces array<struct<doc_id: {id_type}, start: bigint, length: bigint"
+             f"{', content: binary' if contents else ''}>>")
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,3 +34,7 @@ def test_each_stage_takes_effect(spark, make_docs, tmp_path):
 
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {p["doc_id"] for r in packed for p in r["pieces"]} == set(seen["decontamination"])
+    contents: dict = {}
+    for piece in sorted((p for r in packed for p in r["pieces"]), key=lambda p: (p["doc_id"], p["start"])):
+        contents[piece["doc_id"]] = contents.get(piece["doc_id"], b"") + piece["content"]
+    assert {i: c.decode() for i, c in contents.items()} == seen["decontamination"]
