@@ -6,7 +6,7 @@ import re
 from html import unescape
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
-MARKS = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -24,6 +24,8 @@ SURROUNDINGS = re.compile(
     r"newsletter|subscri\w+|nav\w*|menus?|breadcrumbs?|pagination|pager|footer|contentinfo|complementary|sidebar|widgets?|"
     r"related|recommend\w*|shar(?:e|ing)|social|comments?|comment\w*|disqus|repl(?:y|ies)|respond|login|signup|search|"
     r"toolbar|masthead|copyright|tags|author-bio)(?:$|[\s_-])", re.I)
+# Classes that say what the page around an element has or lacks, such as with-sidebar.
+LAYOUT = re.compile(r"(?<!\S)(?:\S+[_-])?(?:with|without|has|no)[_-]\S+", re.I)
 PAGE_HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 
 
@@ -36,7 +38,8 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
     blocks that are mostly links are left out too.
     """
     html = html or ""
-    stack: list[tuple[str, str, bool, bool]] = []  # name, path, left out, inside an article
+    # Name, path, left out (1 for its class, 2 for what it is), inside an article.
+    stack: list[tuple[str, str, int, bool]] = []
     blocks: list[tuple[str, str, bool]] = []
     parts: list[str] = []
     sizes, links = [0, 0], 0  # characters outside and inside links; open links
@@ -82,12 +85,17 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
         while name in CLOSED_BY_NEXT and _open_block(stack) in CLOSED_BY_NEXT[name]:
             closed = stack.pop()
             links -= closed[0] == "a"
-        _, above, left_out, inside = stack[-1] if stack else ("", "", False, False)
-        marks = {k.lower(): v.strip("\"'") for k, v in MARKS.findall(token[3])}
+        _, above, left_out, inside = stack[-1] if stack else ("", "", 0, False)
+        marks = {k.lower(): v.strip("\"'") for k, v in reversed(ATTRIBUTE.findall(token[3]))}  # the first of a name counts
         words = " ".join((marks.get("class", ""), marks.get("id", ""), marks.get("role", "")))
+        if name == "main" and left_out == 1 and not inside:
+            left_out = 0  # what holds the main part is a frame, whatever its class
         if name not in ("html", "body", "main"):
-            left_out = (left_out or name in NEVER_TEXT or "hidden" in marks or bool(SURROUNDINGS.search(words))
-                        or not inside and (name == "header" or bool(PAGE_HEADER.search(words))))
+            kind = LAYOUT.sub("", words)
+            if name in NEVER_TEXT or "hidden" in marks:
+                left_out = 2
+            elif SURROUNDINGS.search(kind) or not inside and (name == "header" or PAGE_HEADER.search(kind)):
+                left_out = left_out or 1
         inside = inside or name in MAIN
         links += name == "a"
         stack.append((name, f"{above}/{name}.{words.strip()}" if words.strip() else f"{above}/{name}", left_out, inside))

@@ -27,6 +27,15 @@ def test_pages_without_an_article_element_and_broken_markup():
     assert text("<article>" + "<div>" * 3000 + "deep") == "deep"
 
 
+def test_frames_of_an_article_are_not_taken_for_its_surroundings():
+    for mark in ('style="overflow:hidden"', 'aria-hidden="false"', 'data-id="ad"', 'class="page with-sidebar"',
+                 'class="no-sidebar"', 'class="layout_has-banner"'):
+        assert text(f"<body><div {mark}><article><p>Story</p></article></div></body>") == "Story", mark
+    assert text('<div class="sidebar-left"><main><p>Story</p></main></div>') == "Story"
+    for mark in ("hidden", 'HIDDEN=""', 'class="sidebar"', 'class="no-print related"'):
+        assert text(f"<div {mark}><p>Other</p></div><p>Story</p>") == "Story", mark
+
+
 def test_constant_texts_of_a_host_are_template(spark):
     page = "<article><h1>Story {0}</h1><p class='x7'>Read more on our site</p><p>Text {0}</p><p>Shared line</p></article>"
     rows = [(i, f"https://a.org/{i}", page.format(i)) for i in range(40)]
