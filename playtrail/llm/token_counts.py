@@ -30,6 +30,8 @@ OVERLAP_CHARS = 512
 TOKEN_LIMIT = 2048
 # Characters of short texts that are encoded in one call.
 CHARS_AT_ONCE = 500_000
+# Words whose counts a task remembers.
+WORDS_KEPT = 500_000
 
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]  # first character, end and id of each token
 Encode = Callable[[str], Tokens]
@@ -106,12 +108,33 @@ def count_in_chunks(text: str, encode: Encode, margin: int, chunk_chars: int = C
     return counted + len(current[0]) - skip
 
 
+class WordCounts:
+    """Counts short texts word by word and encodes each word once.
+
+    This is exact for tokenizers whose tokens neither hold spaces nor depend on
+    what lies beyond one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.known = tokenizer, {}
+
+    def of(self, texts: list[str]) -> list[int]:
+        words = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        new = list(set().union(*words).difference(self.known))
+        self.known.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [sum(map(self.known.__getitem__, w)) for w in words]
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT, chunk_chars: int = CHUNK_CHARS,
-                 overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
+                 overlap_chars: int = OVERLAP_CHARS, words_apart: bool = False) -> DataFrame:
     """Bytes and tokens of every text: ``doc_id, n_bytes, n_tokens, over_limit``, one row per input row.
 
     ``tokenizer_file`` is a byte-pair tokenizer in the JSON format of the
     ``tokenizers`` library.  Only the process that starts the job reads it.
+    ``words_apart`` says that its tokens never hold or depend on a space; short
+    texts are then counted word by word, which is several times faster.
     No begin or end tokens are added.  The strings of special tokens within a
     text count as the tokenizer treats them by default: as one token each.
     NULL and empty texts have no tokens.  Repeated rows and rows without an id
@@ -128,12 +151,14 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT,
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode, margin = encoder(tokenizer), longest_special(tokenizer)
+        whole = lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        count = WordCounts(tokenizer).of if words_apart else whole
         for batch in batches:
             counts, texts, at, size = np.zeros(len(batch), np.int64), [], [], 0
 
             def finish() -> None:
                 if texts:
-                    counts[at] = [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                    counts[at] = count(texts)
                     texts.clear()
                     at.clear()
 
@@ -162,4 +187,4 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT,
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document; ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return token_counts(read_table(spark, data_dir, "documents"), os.path.join(folder, TOKENIZER_FILE))
+    return token_counts(read_table(spark, data_dir, "documents"), os.path.join(folder, TOKENIZER_FILE), words_apart=True)

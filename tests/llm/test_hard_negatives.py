@@ -60,7 +60,7 @@ def test_odd_rows(spark):
     anchor = F.col("id") == 0
     assert [r[:4] for r in found(hn.hard_negatives(df, anchor))] == [(0, 1, 1, 4), (0, 1, 2, 2), (0, 1, 3, 3)]
     twice = found(hn.hard_negatives(df.union(df), anchor))
-    assert [r[:4] for r in twice] == [(0, 1, 1, 4), (0, 1, 2, 4), (0, 1, 3, 2)] * 2
+    assert [r[:4] for r in twice] == sorted([(0, 1, 1, 4), (0, 1, 2, 4), (0, 1, 3, 2)] * 2)
     huge = spark.createDataFrame([(0, 1, [3e30]), (1, 1, [3e30]), (2, 2, [2e5])], SCHEMA)
     assert found(hn.hard_negatives(huge, anchor)) == []
     assert hn.hard_negatives(df.limit(0), anchor).count() == 0

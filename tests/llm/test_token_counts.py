@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from playtrail.llm.token_counts import TOKENIZER_FILE, count_in_chunks, encoder, longest_special, token_counts
+from playtrail.llm.token_counts import TOKENIZER_FILE, WordCounts, count_in_chunks, encoder, longest_special, token_counts
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,13 @@ def test_texts_without_any_boundary(tokenizer_file, text):
         len(tokenizer.encode(text, add_special_tokens=False))
 
 
+def test_counts_by_word(tokenizer_file):
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file), random.Random(5)
+    spaces = [" ", "\n", "\t", "\u00a0", "\u2028", "\x1c", "\x85", " \u0301"]
+    texts = ["".join(rng.choices(PIECES + spaces * 2, k=rng.randint(0, 60))) for _ in range(2000)]
+    assert WordCounts(tokenizer).of(texts) == [len(e) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_odd_rows(make_docs, tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     long = "Überall dasselbe Wort, again and again. " * 400
