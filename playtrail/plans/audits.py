@@ -12,7 +12,7 @@ from playtrail.operators.merge import time_bounds
 from playtrail.plans.enrichment import ip_value_sql, drop_reasons, enrich
 from playtrail.plans.feed import consume, pending
 from playtrail.session import run_dir
-from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sinks.stored_tables import StoredTable
 from playtrail.tables import MERGE_KEY, RAW_COLUMNS, read_table
 
 MERGE_MINUTES = 4
@@ -83,12 +83,12 @@ def merge_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a report on the pending rows to the stored reports, then mark the rows as consumed."""
     base = run_dir(spark, "quality_report")
-    marks, reports = SnapshotTable(spark, f"{base}/feed_marks"), SnapshotTable(spark, f"{base}/reports")
+    marks, reports = StoredTable(spark, f"{base}/feed_marks"), StoredTable(spark, f"{base}/reports")
     marks.adopt(f"{data_dir.rstrip('/')}/feed_marks.parquet")
-    before, geo = reports.latest_version(), read_table(spark, data_dir, "geo_ranges")
+    geo, added = read_table(spark, data_dir, "geo_ranges"), []
     consume(spark, read_table(spark, data_dir, "raw_logs"), marks, "quality_report",
-            lambda batch: reports.append(load_quality(batch, geo)))
-    return reports.read(REPORT_SCHEMA, since=before)
+            lambda batch: added.append(reports.append(load_quality(batch, geo))))
+    return reports.read(REPORT_SCHEMA, folders=added)
 
 
 # -- DuckDB statements of the same results, used by the tests -------------------

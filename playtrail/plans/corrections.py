@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtrail.operators.geo import ip_range_join
 from playtrail.plans.enrichment import enrich, enrichment_sql
 from playtrail.session import run_dir
-from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sinks.stored_tables import StoredTable
 from playtrail.sources import landing as ld
 from playtrail.streaming.ingest import LOG_FILES_SCHEMA
 from playtrail.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_SCHEMA, read_table
@@ -44,11 +44,12 @@ def changed_events(before: DataFrame, after: DataFrame) -> DataFrame:
 def geo_update_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the published table by its restatement and list the events that changed."""
     base = run_dir(spark, "restatement")
-    table = SnapshotTable(spark, f"{base}/events_enhanced")
+    table = StoredTable(spark, f"{base}/events_enhanced")
     table.adopt(f"{data_dir.rstrip('/')}/events_enhanced.parquet")
-    before = table.read(ENRICHED_SCHEMA)
-    table.replace(restate(before, read_table(spark, data_dir, "geo_ranges"), read_table(spark, data_dir, "hour_labels")))
-    SnapshotTable(spark, f"{base}/changed_events").replace(changed_events(before, table.read(ENRICHED_SCHEMA)))
+    seen = table.state()
+    before = table.read(ENRICHED_SCHEMA, seen)
+    table.replace(restate(before, read_table(spark, data_dir, "geo_ranges"), read_table(spark, data_dir, "hour_labels")), seen)
+    StoredTable(spark, f"{base}/changed_events").replace(changed_events(before, table.read(ENRICHED_SCHEMA)))
     return table.read(ENRICHED_SCHEMA)
 
 
@@ -62,28 +63,31 @@ def _names(record: Column, login: str) -> Column:
     return F.coalesce(F.exists(_fields(record), text), F.lit(False))
 
 
-def erase_gamer(spark: SparkSession, raw: SnapshotTable, published: SnapshotTable, files: SnapshotTable,
-                unsearched: SnapshotTable, login: str) -> DataFrame:
+def erase_gamer(spark: SparkSession, raw: StoredTable, published: StoredTable, files: StoredTable,
+                unsearched: StoredTable, login: str) -> DataFrame:
     """Erase a gamer from the raw table, the published table and the landing files; count what went.
 
     In landing files, JSON objects with the login as the text of a top-level
     key become ``null``, so that later records keep their positions.  Only
     files with such records are written anew.  Files that are not readable
-    JSON are listed in ``unsearched``.  The tables' earlier versions stay on
-    disk until they are removed with the table's retention.
+    JSON are listed in ``unsearched``.  Rows that others append in the meantime stay
+    as they are.  The folders that the tables consisted of before stay on disk
+    until they are removed.
     """
     counts = []
     for name, table, column, schema in (("raw_logs", raw, "user_login", RAW_SCHEMA),
                                         ("events_enhanced", published, "gamer_name", ENRICHED_SCHEMA)):
-        rows, found = table.read(schema), F.col(column).eqNullSafe(login)
-        table.replace(rows.where(~found))
+        seen = table.state()
+        rows, found = table.read(schema, seen), F.col(column).eqNullSafe(login)
+        table.replace(rows.where(~found), seen)
         counts.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_before"),
                                F.count_if(found).alias("rows_removed")))
-    parsed = ld.parse_bodies(files.read(LOG_FILES_SCHEMA), check_times=False)
+    seen = files.state()
+    parsed = ld.parse_bodies(files.read(LOG_FILES_SCHEMA, seen), check_times=False)
     erased = F.transform("records", lambda r: F.when(_names(r, login), F.parse_json(F.lit("null"))).otherwise(r))
     whole = F.when(F.ltrim("body", F.lit(" \t\r\n")).startswith("["), F.to_json(erased)).otherwise(F.lit("null"))
     hit = F.exists("records", lambda r: _names(r, login))
-    files.replace(parsed.select("file_name", "landed_at", F.when(hit, whole).otherwise(F.col("body")).alias("body")))
+    files.replace(parsed.select("file_name", "landed_at", F.when(hit, whole).otherwise(F.col("body")).alias("body")), seen)
     unsearched.replace(ld.rejected_bodies(parsed).select("file_name", "landed_at", "reason"))
     size = lambda test: F.coalesce(F.sum(F.size(F.filter("records", test))), F.lit(0))
     counts.append(parsed.agg(F.lit("log_files"), size(lambda r: _fields(r).isNotNull()), size(lambda r: _names(r, login))))
@@ -93,10 +97,10 @@ def erase_gamer(spark: SparkSession, raw: SnapshotTable, published: SnapshotTabl
 def gamer_erasure(spark: SparkSession, data_dir: str, login: str = "grindbot_0") -> DataFrame:
     """Erase one gamer's data everywhere, so that no later load brings it back."""
     base = run_dir(spark, "erasure")
-    tables = [SnapshotTable(spark, f"{base}/{name}") for name in ("raw_logs", "events_enhanced", "log_files")]
+    tables = [StoredTable(spark, f"{base}/{name}") for name in ("raw_logs", "events_enhanced", "log_files")]
     for table in tables:
         table.adopt(f"{data_dir.rstrip('/')}/{table.root.rsplit('/', 1)[1]}.parquet")
-    return erase_gamer(spark, *tables, SnapshotTable(spark, f"{base}/unsearched"), login)
+    return erase_gamer(spark, *tables, StoredTable(spark, f"{base}/unsearched"), login)
 
 
 # -- DuckDB statement of the same result, used by the tests ---------------------

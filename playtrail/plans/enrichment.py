@@ -16,7 +16,7 @@ from playtrail.functions.ip import ip_join_key, ip_to_int, is_valid_ipv4
 from playtrail.functions.times import day_name, hour_of_day, local_time
 from playtrail.operators.geo import ip_range_join, ip_range_join_all_networks
 from playtrail.session import run_dir
-from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sinks.stored_tables import StoredTable
 from playtrail.sources.lookup import clean_hour_labels
 from playtrail.tables import ENRICHED_SCHEMA, GEO_COLUMNS, RAW_COLUMNS, read_table
 
@@ -112,7 +112,7 @@ def addresses_in_range(raw: DataFrame, lo: int, hi: int) -> DataFrame:
 def publish_replace(spark: SparkSession, df: DataFrame, table_root: str,
                     schema: str = ENRICHED_SCHEMA) -> DataFrame:
     """Replace the table at ``table_root`` with ``df`` and return the committed table."""
-    table = SnapshotTable(spark, table_root)
+    table = StoredTable(spark, table_root)
     table.replace(df)
     return table.read(schema)
 

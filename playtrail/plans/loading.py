@@ -17,49 +17,40 @@ from pyspark.sql import functions as F
 from playtrail.functions.jsonfields import json_field_as_text, json_field_time_text
 from playtrail.functions.times import epoch_micros_ntz, load_timestamp, parse_iso_timestamp_ntz
 from playtrail.session import run_dir
-from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sinks.marks import set_mark
+from playtrail.sinks.stored_tables import StoredTable
 from playtrail.sources import landing as ld
+from playtrail.streaming.ingest import IngestTables, open_tables
 from playtrail.tables import RAW_COLUMNS, RAW_SCHEMA, read_table
 
-MARK_SCHEMA = "consumer string, consumed_through timestamp"
-
-
-def backfill(spark: SparkSession, files: DataFrame, raw_root: str, quarantine_root: str,
-             marks_root: str | None = None, consumer: str | None = None,
-             history_root: str | None = None, listed: DataFrame | None = None) -> DataFrame:
+def backfill(tables: IngestTables, files: DataFrame, marks: StoredTable | None = None, consumer: str | None = None,
+             listed: DataFrame | None = None) -> DataFrame:
     """Bulk-load the location, one row per file name, into the raw table, replacing it.
 
-    Rejected files go to the quarantine table with name, reason and text.
-    When a feed consumer is given, its mark starts at the end of the loaded
-    rows, so the backfill itself is not pending for it.  With ``history_root``
-    the load history is replaced too, so that a continuous load over the same
-    tables goes on with the files that land later.  ``listed`` may name all
-    files of the location; those missing from ``files`` count as loaded and empty.
+    Rejected files go to the quarantine table with name, reason and text.  The
+    load history is replaced too, so that a continuous load over the same
+    tables goes on with the files that land later.  When a feed consumer is
+    given, its mark starts at the end of the loaded rows, so the backfill
+    itself is not pending for it.  ``listed`` may name all files of the
+    location; those missing from ``files`` count as loaded and empty.
     """
-    table, quarantine = SnapshotTable(spark, raw_root), SnapshotTable(spark, quarantine_root)
-    history = SnapshotTable(spark, history_root) if history_root else None
-    # All tables get the same version, from which a continuous load counts on.
-    version = 1 + max(t.latest_version() for t in (table, quarantine, history) if t)
+    seen = tables.raw.state()
     stamp = F.lit(datetime.now(timezone.utc).replace(microsecond=0))
     parsed = ld.parse_bodies(files).cache()
     try:
-        raw = ld.records_to_raw(ld.explode_records(parsed, ["file_name"]), load_ltz=stamp)
-        table.write(raw, "replace", version)
-        quarantine.write(ld.rejected_bodies(parsed), "replace", version)
-        if history:
-            outcomes = ld.load_outcomes(parsed, stamp)
-            if listed is not None:
-                empty = listed.join(parsed, "file_name", "left_anti").withColumn("status", F.lit(ld.STATUS_EMPTY))
-                outcomes = outcomes.union(ld.load_outcomes(empty, stamp))
-            history.write(outcomes, "replace", version)
+        outcomes = ld.load_outcomes(parsed, stamp)
+        if listed is not None:
+            empty = listed.join(parsed, "file_name", "left_anti").withColumn("status", F.lit(ld.STATUS_EMPTY))
+            outcomes = outcomes.union(ld.load_outcomes(empty, stamp))
+        rows = ld.records_to_raw(ld.explode_records(parsed, ["file_name"]), load_ltz=stamp)
+        written = [(t, t.write(df)) for t, df in ((tables.raw, rows), (tables.history, outcomes),
+                                                  (tables.quarantine, ld.rejected_bodies(parsed)))]
     finally:
         parsed.unpersist()
-    loaded = table.read(RAW_SCHEMA)
-    if marks_root is not None and consumer is not None:
-        end = loaded.agg(F.max("load_ltz").alias("consumed_through"))
-        marks = SnapshotTable(spark, marks_root)
-        others = marks.read(MARK_SCHEMA).where(F.col("consumer") != consumer)
-        marks.replace(others.unionByName(end.select(F.lit(consumer).alias("consumer"), "consumed_through")))
+    tables.raw.switch(written, dropped=seen.folders)
+    loaded = tables.raw.read(RAW_SCHEMA)
+    if marks is not None and consumer is not None:
+        set_mark(marks, consumer, loaded.agg(F.unix_micros(F.max("load_ltz")).alias("end")).first().end)
     return loaded
 
 
@@ -72,8 +63,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load every landing file into a fresh raw table and start a feed at its end."""
     base = run_dir(spark, "backfill")
-    return backfill(spark, ld.latest_versions(_files(spark, data_dir)), f"{base}/raw_logs", f"{base}/quarantine",
-                    f"{base}/feed_marks", "enrich_merge", f"{base}/load_history")
+    return backfill(open_tables(spark, f"{base}/tables"), ld.latest_versions(_files(spark, data_dir)),
+                    StoredTable(spark, f"{base}/feed_marks"), "enrich_merge")
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +142,7 @@ def file_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrival whose body cannot be loaded, with the reason; the text is kept aside."""
     rejected = ld.rejected_files(_files(spark, data_dir))
-    table = SnapshotTable(spark, run_dir(spark, "quarantine"))
+    table = StoredTable(spark, run_dir(spark, "quarantine"))
     table.replace(rejected)
     return table.read(ld.QUARANTINE_SCHEMA).select("file_name", "landed_at", "reason")
 
@@ -192,13 +183,13 @@ def ndjson_lenient_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     Skipped lines are written to a report table with file, line and reason.
     """
     rows, skipped = ld.ndjson_records(ld.latest_versions(_files(spark, data_dir)))
-    SnapshotTable(spark, run_dir(spark, "ndjson_skipped")).replace(skipped)
+    StoredTable(spark, run_dir(spark, "ndjson_skipped")).replace(skipped)
     return rows
 
 
 def _replace_or_append(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     base = run_dir(spark, f"raw_{mode}")
-    table = SnapshotTable(spark, f"{base}/raw_logs")
+    table = StoredTable(spark, f"{base}/raw_logs")
     existing = read_table(spark, data_dir, "raw_logs")
     table.adopt(f"{data_dir.rstrip('/')}/raw_logs.parquet")
     new = raw_events(spark, data_dir)

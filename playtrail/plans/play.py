@@ -10,7 +10,7 @@ from playtrail.operators.sessions import sessionize
 from playtrail.plans.behaviour import GAMER_SESSIONS_SQL, SESSION_GAP_SECONDS, gamer_session_table
 from playtrail.plans.enrichment import ENRICHED_EVENTS_SQL, enrich
 from playtrail.session import run_dir
-from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sinks.stored_tables import StoredTable
 from playtrail.tables import read_table
 
 FUNNEL_EVENTS = ["match_start", "match_end", "purchase"]
@@ -69,9 +69,9 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps reached per session; the funnel by local part of day is written beside them."""
     base = run_dir(spark, "session_funnel")
     tables = [read_table(spark, data_dir, name) for name in ("raw_logs", "geo_ranges", "hour_labels")]
-    steps = SnapshotTable(spark, f"{base}/sessions")
+    steps = StoredTable(spark, f"{base}/sessions")
     steps.replace(session_steps(*tables))
-    SnapshotTable(spark, f"{base}/funnel").replace(funnel(steps.read(FUNNEL_SCHEMA)))
+    StoredTable(spark, f"{base}/funnel").replace(funnel(steps.read(FUNNEL_SCHEMA)))
     return steps.read(FUNNEL_SCHEMA)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.plans.loading import backfill
 from playtrail.session import run_dir
-from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sinks.stored_tables import StoredTable
 from playtrail.sources.landing import landing_file_names, read_landing_files, stream_landing_files
 from playtrail.streaming import aggregates as ag
 from playtrail.streaming import ingest as ig
@@ -33,12 +33,11 @@ def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str,
 def _ingest(spark: SparkSession, data_dir: str, drop_seen_events: bool) -> DataFrame:
     base = run_dir(spark, "ingest")
     d = data_dir.rstrip("/")
-    tables = ig.init_tables(spark, f"{base}/tables", raw_base=f"{d}/raw_logs.parquet",
-                            history_base=f"{d}/load_history.parquet", key_index=drop_seen_events)
+    tables = ig.open_tables(spark, f"{base}/tables", f"{d}/raw_logs.parquet", f"{d}/load_history.parquet", drop_seen_events)
+    before = tables.raw.state().of(tables.raw)
     arrivals = ig.arrivals_stream(spark, *_stream_source(spark, d, "log_files"))
-    query = ig.start_ingest(spark, arrivals, tables, f"{base}/checkpoint", drop_seen_events)
-    query.awaitTermination()
-    return tables.raw.read(RAW_SCHEMA, since=0)
+    ig.start_ingest(arrivals, tables, f"{base}/checkpoint", drop_seen_events).awaitTermination()
+    return tables.raw.read(RAW_SCHEMA, folders=[f for f in tables.raw.state().of(tables.raw) if f not in before])
 
 
 def continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,21 +52,20 @@ def streaming_dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_load_folder(spark: SparkSession, location: str, root: str, consumer: str = "enrich_merge") -> DataFrame:
     """Load all files now under ``location`` into new tables under ``root``, and start the change feed after them."""
-    return backfill(spark, read_landing_files(spark, location), f"{root}/tables/raw_logs", f"{root}/tables/quarantine",
-                    f"{root}/tables/feed_marks", consumer, f"{root}/tables/load_history",
-                    landing_file_names(spark, location))
+    return backfill(ig.open_tables(spark, f"{root}/tables"), read_landing_files(spark, location),
+                    StoredTable(spark, f"{root}/feed_marks"), consumer, landing_file_names(spark, location))
 
 
 def load_new_files(spark: SparkSession, location: str, root: str) -> DataFrame:
     """Stream the files under ``location`` whose names the tables under ``root`` have not handled; return the raw table."""
-    tables = ig.init_tables(spark, f"{root}/tables")
-    ig.start_ingest(spark, stream_landing_files(spark, location), tables, f"{root}/checkpoint").awaitTermination()
+    tables = ig.open_tables(spark, f"{root}/tables")
+    ig.start_ingest(stream_landing_files(spark, location), tables, f"{root}/checkpoint").awaitTermination()
     return tables.raw.read(RAW_SCHEMA)
 
 
 def _complete(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     base = run_dir(spark, name)
-    out = SnapshotTable(spark, f"{base}/out")
+    out = StoredTable(spark, f"{base}/out")
     raw = ag.raw_stream(spark, *_stream_source(spark, data_dir, "raw_logs"))
     agg = build(raw)
     ag.run_complete(agg, out, f"{base}/checkpoint").awaitTermination()

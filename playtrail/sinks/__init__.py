@@ -1,5 +1,5 @@
 """Table sinks with atomic replace and append."""
 
-from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sinks.stored_tables import StoredTable
 
-__all__ = ["SnapshotTable"]
+__all__ = ["StoredTable"]

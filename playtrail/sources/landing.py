@@ -15,6 +15,7 @@ one row), so a file never needs a shuffle to be checked or exploded.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,17 @@ def _arrivals(df: DataFrame, location: str, body: Column) -> DataFrame:
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
-    """Keep, per ``file_name``, only the arrival with the latest ``landed_at``.
+    """Keep, per ``file_name``, only the arrival with the latest ``landed_at``."""
+    return _one_version(files, F.max_by)
+
+
+def first_versions(files: DataFrame) -> DataFrame:
+    """Keep, per ``file_name``, only the arrival with the earliest ``landed_at``."""
+    return _one_version(files, F.min_by)
+
+
+def _one_version(files: DataFrame, choose: Callable[[Column, Column], Column]) -> DataFrame:
+    """One arrival per ``file_name``.
 
     Exact copies of an arrival collapse.  Names that arrived more than once
     are found without reading the bodies; only their bodies are then shuffled.
@@ -104,8 +115,8 @@ def latest_versions(files: DataFrame) -> DataFrame:
     repeated = broadcast_if_small(files.groupBy("file_name").count().where("count > 1")
                                   .select(F.col("file_name").alias("_name")))
     single = files.join(repeated, name, "left_anti").select("file_name", "landed_at", "body")
-    latest = F.max_by(F.struct("landed_at", "body"), F.col("landed_at"))
-    return single.union(files.join(repeated, name, "left_semi").groupBy("file_name").agg(latest.alias("v")).select(
+    chosen = choose(F.struct("landed_at", "body"), F.col("landed_at"))
+    return single.union(files.join(repeated, name, "left_semi").groupBy("file_name").agg(chosen.alias("v")).select(
         "file_name", F.col("v.landed_at").alias("landed_at"), F.col("v.body").alias("body")))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sinks.stored_tables import StoredTable
 from playtrail.tables import RAW_SCHEMA
 
 
@@ -48,11 +48,11 @@ def session_windows(raw: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                 (F.col("w.end") + F.expr("INTERVAL '0.000001' SECOND")).alias("window_end"), "events")
 
 
-def run_complete(agg: DataFrame, out: SnapshotTable, checkpoint: str, available_now: bool = True,
+def run_complete(agg: DataFrame, out: StoredTable, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None):
     """Run a complete-mode aggregate whose every batch replaces ``out``."""
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda df, batch_id: out.write(df, "replace", version=batch_id))
+        .foreachBatch(lambda df, batch_id: out.replace(df))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

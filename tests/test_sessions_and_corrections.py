@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from playtrail.plans import audits, corrections, play
-from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sinks.stored_tables import StoredTable
 from playtrail.streaming.ingest import LOG_FILES_SCHEMA
 from playtrail.tables import ENRICHED_SCHEMA, RAW_SCHEMA
 from tests.helpers import assert_same, duck_rows, rows_of
@@ -67,17 +67,17 @@ def test_erased_records_become_null_and_stay_away(spark, tmp_path):
     # Made-up landing files: the login as a text, as a number, nested, in another key, alone and in broken text.
     bodies = {"a": '[{"user_login": "7", "n": 1}, {"user_login": 7}, {"x": {"user_login": "7"}}, "7", null, {"friend": "7"}]',
               "b": '{"user_login": "7"}', "c": '[{"user_login": "7"}', "d": ' [ {"user_login": "8"} ] ', "e": ""}
-    raw, published, files, unsearched = [SnapshotTable(spark, str(tmp_path / n)) for n in "rpfu"]
+    raw, published, files, unsearched = [StoredTable(spark, str(tmp_path / n)) for n in "rpfu"]
     raw.replace(spark.createDataFrame([], RAW_SCHEMA))
     published.replace(spark.createDataFrame([], ENRICHED_SCHEMA))
     files.replace(spark.createDataFrame([(n, None, b) for n, b in bodies.items()], LOG_FILES_SCHEMA))
-    before = files.latest_version()
+    before = files.state()
     first = [tuple(r) for r in corrections.erase_gamer(spark, raw, published, files, unsearched, "7").collect()]
     assert first == [("raw_logs", 0, 0, 0), ("events_enhanced", 0, 0, 0), ("log_files", 6, 3, 3)]
     left = {r.file_name: r.body for r in files.read(LOG_FILES_SCHEMA).collect()}
     assert json.loads(left["a"]) == [None, {"user_login": 7}, {"x": {"user_login": "7"}}, "7", None, None]
     assert left["b"] == "null" and all(left[n] == bodies[n] for n in "cde")
     assert [r.file_name for r in unsearched.read("file_name string").collect()] == ["c"]
-    assert files.latest_version() > before
+    assert files.state().number > before.number
     again = corrections.erase_gamer(spark, raw, published, files, unsearched, "7").collect()
     assert again[2].rows_removed == 0

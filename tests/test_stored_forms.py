@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 
 from playtrail.plans import loading, streams
-from playtrail.sinks.snapshots import SnapshotTable
+from playtrail.sinks.marks import MARK_SCHEMA
+from playtrail.sinks.stored_tables import StoredTable
 from playtrail.streaming.aggregates import session_windows
+from playtrail.streaming.ingest import open_tables
 from playtrail.tables import RAW_SCHEMA
 from tests.helpers import rows_of
 
@@ -30,9 +32,9 @@ def test_events_exactly_one_gap_apart_start_a_new_session(spark):
 
 
 def test_a_bulk_load_keeps_the_marks_of_other_consumers(spark, small_dir, tmp_path):
-    marks = SnapshotTable(spark, str(tmp_path / "marks"))
+    marks = StoredTable(spark, str(tmp_path / "marks"))
     marks.replace(spark.read.parquet(f"{small_dir}/feed_marks.parquet"))
     files = spark.read.parquet(f"{small_dir}/log_files.parquet").limit(5)
-    loading.backfill(spark, files, str(tmp_path / "raw"), str(tmp_path / "bad"), str(tmp_path / "marks"), "new_reader")
-    kept = {r["consumer"] for r in marks.read(loading.MARK_SCHEMA).collect()}
+    loading.backfill(open_tables(spark, str(tmp_path / "tables")), files, marks, "new_reader")
+    kept = {r["consumer"] for r in marks.read(MARK_SCHEMA).collect()}
     assert kept == {"enrich_merge", "enrich_replace", "quality_report", "new_reader"}

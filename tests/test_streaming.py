@@ -9,7 +9,6 @@ import pytest
 
 from playtrail.plans import streams as st
 from playtrail.plans.loading import backfill
-from playtrail.sinks.snapshots import SnapshotTable
 from playtrail.sources.landing import read_landing_files, stream_landing_files
 from playtrail.streaming import ingest as ig
 from tests import brute_force as bf
@@ -78,38 +77,93 @@ def _body(user, n):
                           for i in range(n)) + "]"
 
 
-def test_restart_neither_loses_nor_repeats(spark, tmp_path):
+def _load(spark, tables, landing, checkpoint, drop_seen_events=False):
+    ig.start_ingest(ig.arrivals_stream(spark, landing, files_per_trigger=1), tables, checkpoint,
+                    drop_seen_events).awaitTermination()
+    return collections.Counter((r.log_file_name, r.log_file_row_id) for r in tables.raw.read(ig.RAW_SCHEMA).collect())
+
+
+def test_restart_neither_loses_nor_repeats(spark, tmp_path, monkeypatch):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
-    tables = ig.init_tables(spark, root)
+    tables = ig.open_tables(spark, root)
     _wave(spark, landing, 1, [("a.json", _body("a", 3)), ("b.json", "[1,")])
-    q = ig.start_ingest(spark, ig.arrivals_stream(spark, landing, files_per_trigger=1), tables, f"{root}/cp")
-    q.awaitTermination()
+    _load(spark, tables, landing, f"{root}/cp")
     _wave(spark, landing, 2, [("a.json", _body("a", 9)), ("c.json", _body("c", 2)), ("b.json", _body("b", 1))])
 
     calls = {"n": 0}
-    real_append = tables.history.append
 
-    def failing_history_append(df, version=None):
+    def failing_history_write(df):
         calls["n"] += 1
         raise RuntimeError("made-up failure after the raw write")
 
-    tables.history.append = failing_history_append
-    q = ig.start_ingest(spark, ig.arrivals_stream(spark, landing, files_per_trigger=1), tables, f"{root}/cp")
-    with pytest.raises(Exception):
-        q.awaitTermination()
+    with monkeypatch.context() as m:
+        m.setattr(tables.history, "write", failing_history_write)
+        with pytest.raises(Exception):
+            _load(spark, tables, landing, f"{root}/cp")
     assert calls["n"] == 1
-    tables.history.append = real_append
-    q = ig.start_ingest(spark, ig.arrivals_stream(spark, landing, files_per_trigger=1), tables, f"{root}/cp")
-    q.awaitTermination()
-
-    raw = tables.raw.read(ig.RAW_SCHEMA)
-    got = collections.Counter((r.log_file_name, r.log_file_row_id) for r in raw.collect())
-    assert got == collections.Counter([("a.json", 1), ("a.json", 2), ("a.json", 3), ("c.json", 1), ("c.json", 2)])
+    expected = collections.Counter([("a.json", 1), ("a.json", 2), ("a.json", 3), ("c.json", 1), ("c.json", 2)])
+    assert _load(spark, tables, landing, f"{root}/cp") == expected
     hist = {r.file_name: r.status for r in tables.history.read(ig.HISTORY_SCHEMA).collect()}
     assert hist == {"a.json": "LOADED", "b.json": "LOAD_FAILED", "c.json": "LOADED"}
     assert [r.file_name for r in tables.quarantine.read(ig.QUARANTINE_SCHEMA).collect()] == ["b.json"]
 
 
+def test_load_without_its_checkpoint(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    tables = ig.open_tables(spark, root)
+    _wave(spark, landing, 1, [("a.json", _body("a", 1))])
+    _wave(spark, landing, 2, [("b.json", _body("b", 2))])
+    first = _load(spark, tables, landing, f"{root}/cp")
+    assert _load(spark, tables, landing, f"{root}/second") == first
+    # The files that were loaded have been moved away; only a new one is there.
+    elsewhere = str(tmp_path / "elsewhere")
+    _wave(spark, elsewhere, 3, [("c.json", _body("c", 1)), ("a.json", _body("x", 5))])
+    assert _load(spark, ig.open_tables(spark, root), elsewhere, f"{root}/third") == first + collections.Counter([("c.json", 1)])
+
+
+def test_others_append_between_batches(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    tables = ig.open_tables(spark, root)
+    _wave(spark, landing, 1, [("a.json", _body("a", 1))])
+    _load(spark, tables, landing, f"{root}/cp")
+    later = dt.datetime(2100, 1, 1)
+    tables.raw.append(spark.createDataFrame([("mine", 1, later, None, None, None, None)], ig.RAW_SCHEMA))
+    _wave(spark, landing, 2, [("b.json", _body("b", 1))])
+    assert _load(spark, tables, landing, f"{root}/cp") == collections.Counter([("a.json", 1), ("mine", 1), ("b.json", 1)])
+    newest = tables.raw.read(ig.RAW_SCHEMA).where("log_file_name = 'b.json'").first().load_ltz
+    assert newest > later
+
+
+def test_two_loads_that_finish_at_once(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "state")
+    ours, theirs = ig.open_tables(spark, root), ig.open_tables(spark, root)
+    files = lambda *rows: spark.createDataFrame([(n, dt.datetime(2024, 5, 1), b) for n, b in rows], ig.LOG_FILES_SCHEMA)
+    real, waiting = ours.history.write, [files(("a.json", _body("a", 2)), ("b.json", _body("b", 1)))]
+
+    def write_after_the_others(df):
+        if waiting:
+            ig.ingest_batch(theirs, waiting.pop())
+        return real(df)
+
+    monkeypatch.setattr(ours.history, "write", write_after_the_others)
+    ig.ingest_batch(ours, files(("a.json", _body("a", 2)), ("c.json", _body("c", 1))))
+    rows = ours.raw.read(ig.RAW_SCHEMA).collect()
+    assert sorted((r.log_file_name, r.log_file_row_id) for r in rows) == [("a.json", 1), ("a.json", 2), ("b.json", 1), ("c.json", 1)]
+    stamps = {r.log_file_name: r.load_ltz for r in rows}
+    assert stamps["c.json"] > stamps["a.json"] == stamps["b.json"]
+    assert ours.history.read(ig.HISTORY_SCHEMA).count() == 3
+
+
+def test_history_folders_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ig, "HISTORY_FOLDERS", 2)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    tables = ig.open_tables(spark, root)
+    for i in range(5):
+        _wave(spark, landing, i, [(f"{i}.json", _body("a", 1))])
+    assert len(_load(spark, tables, landing, f"{root}/cp")) == 5
+    assert len(tables.history.state().of(tables.history)) <= 3 and tables.history.read(ig.HISTORY_SCHEMA).count() == 5
+
+
 def test_dedup_across_batches_and_the_starting_table(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
     base = str(tmp_path / "base_raw")
@@ -117,46 +171,33 @@ def test_dedup_across_batches_and_the_starting_table(spark, tmp_path):
     # Made-up starting raw table holding one event already loaded.
     spark.createDataFrame([("old.json", 1, dt.datetime(2024, 4, 30, 12), t, "login", "z", "1.1.1.1")],
                           ig.RAW_SCHEMA).write.parquet(base)
-    tables = ig.init_tables(spark, root, raw_base=base, key_index=True)
+    tables = ig.open_tables(spark, root, raw_base=base, key_index=True)
     rec = lambda user, minute, event="login": (
         f'{{"user_login": "{user}", "datetime_iso8601": "2024-04-30T09:{minute:02d}:00Z", "user_event": "{event}"}}')
     _wave(spark, landing, 1, [("a.json", f"[{rec('a', 1)}, {rec('a', 1)}, {rec('z', 0)}, {{\"user_login\": \"n\"}}]")])
     _wave(spark, landing, 2, [("b.json", f"[{rec('a', 1)}, {rec('b', 2)}, {{\"user_login\": \"n\"}}]")])
-    q = ig.start_ingest(spark, ig.arrivals_stream(spark, landing, files_per_trigger=1), tables, f"{root}/cp",
-                        drop_seen_events=True)
-    q.awaitTermination()
-    got = sorted((r.log_file_name, r.log_file_row_id) for r in tables.raw.read(ig.RAW_SCHEMA, since=0).collect())
-    assert got == [("a.json", 1), ("a.json", 4), ("b.json", 2), ("b.json", 3)]
-    assert len(tables.raw.versions()) == 3
+    got = sorted(_load(spark, tables, landing, f"{root}/cp", drop_seen_events=True).elements())
+    assert got == [("a.json", 1), ("a.json", 4), ("b.json", 2), ("b.json", 3), ("old.json", 1)]
+    assert len(tables.raw.state().of(tables.raw)) == 3
 
 
 def test_continuous_load_goes_on_after_bulk_loads(spark, tmp_path):
     # Made-up JSON files in a real folder.
     folder, root = tmp_path / "landing", str(tmp_path / "state")
     folder.mkdir()
-    roots = {"raw_root": f"{root}/raw_logs", "quarantine_root": f"{root}/quarantine",
-             "history_root": f"{root}/load_history"}
 
     def stream(checkpoint):
-        tables = ig.init_tables(spark, root, key_index=True)
+        tables = ig.open_tables(spark, root, key_index=True)
         arrivals = stream_landing_files(spark, str(folder), files_per_trigger=1)
-        ig.start_ingest(spark, arrivals, tables, f"{root}/{checkpoint}").awaitTermination()
+        ig.start_ingest(arrivals, tables, f"{root}/{checkpoint}").awaitTermination()
         return collections.Counter(r.log_file_name for r in tables.raw.read(ig.RAW_SCHEMA).collect())
 
     (folder / "a b+c.json").write_text(_body("a", 3))
     (folder / "bad.json").write_text("[1,")
-    backfill(spark, read_landing_files(spark, str(folder)), **roots)
+    backfill(ig.open_tables(spark, root), read_landing_files(spark, str(folder)))
     (folder / "later.json").write_text(_body("b", 2))
     assert stream("cp") == {"a b+c.json": 3, "later.json": 2}
-    backfill(spark, read_landing_files(spark, str(folder)), **roots)
+    backfill(ig.open_tables(spark, root), read_landing_files(spark, str(folder)))
     (folder / "last.json").write_text(_body("c", 1))
     assert stream("cp") == {"a b+c.json": 3, "later.json": 2, "last.json": 1}
     assert stream("new-cp") == {"a b+c.json": 3, "later.json": 2, "last.json": 1}
-
-
-def test_reads_open_no_commit_file_of_an_append(spark, tmp_path, monkeypatch):
-    table = SnapshotTable(spark, str(tmp_path / "t"))
-    for i in range(4):
-        table.append(spark.range(i, i + 1))
-    monkeypatch.setattr(SnapshotTable, "_read_text", lambda *_: pytest.fail("opened a commit file"))
-    assert sorted(r.id for r in table.read("id bigint").collect()) == [0, 1, 2, 3]
