@@ -16,6 +16,8 @@ from playtrail.sinks.stored_tables import StoredTable
 from playtrail.sources.landing import landing_file_names, read_landing_files, stream_landing_files
 from playtrail.streaming import aggregates as ag
 from playtrail.streaming import ingest as ig
+from playtrail.streaming.closed_sessions import SESSION_SCHEMA, report_closed_sessions
+from playtrail.streaming.matches import MAX_SECONDS, current_matches, follow_matches
 from playtrail.tables import RAW_SCHEMA
 
 
@@ -82,6 +84,22 @@ def streaming_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _complete(spark, data_dir, "stream_sessions", ag.session_windows)
 
 
+def closed_session_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play sessions reported once each, when no event can join them any more."""
+    raw = ag.raw_stream(spark, *_stream_source(spark, data_dir, "raw_logs"))
+    tables, query = report_closed_sessions(spark, raw, run_dir(spark, "closed_sessions"))
+    query.awaitTermination()
+    return tables["reports"].read(SESSION_SCHEMA)
+
+
+def match_durations(spark: SparkSession, data_dir: str, max_seconds: int = MAX_SECONDS) -> DataFrame:
+    """Every match start with its end, as both stream in, and how long the match took."""
+    raw = ag.raw_stream(spark, *_stream_source(spark, data_dir, "raw_logs"))
+    tables, query = follow_matches(spark, raw, run_dir(spark, "matches"), max_seconds)
+    query.awaitTermination()
+    return current_matches(tables)
+
+
 HOURLY_EVENT_COUNTS_STREAM_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, datetime_iso8601) AS window_start,
        time_bucket(INTERVAL 1 HOUR, datetime_iso8601) + INTERVAL 1 HOUR AS window_end,
@@ -99,3 +117,25 @@ FROM ({GAMER_SESSIONS_SQL}) s
 
 
 STREAMING_SESSIONS_SQL = _streaming_sessions_sql()
+
+
+def _closed_sessions_sql() -> str:
+    from playtrail.plans.behaviour import GAMER_SESSIONS_SQL
+    on_time = ("(SELECT * FROM raw_logs WHERE epoch_us(load_ltz) - epoch_us(datetime_iso8601) <= 86400000000)")
+    return f"""
+SELECT * FROM ({GAMER_SESSIONS_SQL.replace("raw_logs", on_time)}) s
+WHERE epoch_us(session_end) + 88200000000 <= (SELECT epoch_us(max(load_ltz)) FROM raw_logs)
+"""
+
+
+CLOSED_SESSION_REPORTS_SQL = _closed_sessions_sql()
+
+MATCH_DURATIONS_SQL = """
+WITH e AS (SELECT DISTINCT user_login, datetime_iso8601 AS t, user_event FROM raw_logs
+           WHERE user_event IN ('match_start', 'match_end') AND user_login IS NOT NULL AND datetime_iso8601 IS NOT NULL),
+s AS (SELECT user_login, t, lead(t) OVER (PARTITION BY user_login ORDER BY t) AS following FROM e WHERE user_event = 'match_start'),
+p AS (SELECT s.user_login, s.t AS started_at, min(e.t) AS ended_at FROM s LEFT JOIN e ON e.user_login = s.user_login
+        AND e.user_event = 'match_end' AND e.t > s.t AND e.t <= s.t + INTERVAL 7200 SECOND
+        AND (s.following IS NULL OR e.t <= s.following) GROUP BY ALL)
+SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS duration_seconds FROM p
+"""
