@@ -7,14 +7,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.operators.changes import apply_changes, table_changes
 from playtrail.operators.geo import ip_range_join
 from playtrail.plans.enrichment import enrich, enrichment_sql
+from playtrail.plans.feed import INCREMENTAL_ENRICH_MERGE_SQL, adopt_table, merge_pending
 from playtrail.session import run_dir
 from playtrail.sinks.stored_tables import StoredTable
 from playtrail.sources import landing as ld
 from playtrail.streaming.ingest import LOG_FILES_SCHEMA
 from playtrail.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_SCHEMA, read_table
 
+CHANGE_SCHEMA = f"{ENRICHED_SCHEMA}, change_type string, is_update boolean, copies bigint"
 EVENT = {"ip_address": "ip_address", "gamer_name": "user_login", "game_event_name": "user_event",
          "game_event_utc": "datetime_iso8601"}
 
@@ -41,14 +44,20 @@ def changed_events(before: DataFrame, after: DataFrame) -> DataFrame:
         .where("a = b").select(*EVENT).distinct()
 
 
+def restate_table(table: StoredTable, geo: DataFrame, hour_labels: DataFrame) -> DataFrame:
+    """Replace a published table by its restatement; returns its rows before."""
+    seen = table.state()
+    before = table.read(ENRICHED_SCHEMA, seen)
+    table.replace(restate(before, geo, hour_labels), seen)
+    return before
+
+
 def geo_update_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the published table by its restatement and list the events that changed."""
     base = run_dir(spark, "restatement")
     table = StoredTable(spark, f"{base}/events_enhanced")
     table.adopt(f"{data_dir.rstrip('/')}/events_enhanced.parquet")
-    seen = table.state()
-    before = table.read(ENRICHED_SCHEMA, seen)
-    table.replace(restate(before, read_table(spark, data_dir, "geo_ranges"), read_table(spark, data_dir, "hour_labels")), seen)
+    before = restate_table(table, read_table(spark, data_dir, "geo_ranges"), read_table(spark, data_dir, "hour_labels"))
     StoredTable(spark, f"{base}/changed_events").replace(changed_events(before, table.read(ENRICHED_SCHEMA)))
     return table.read(ENRICHED_SCHEMA)
 
@@ -63,6 +72,14 @@ def _names(record: Column, login: str) -> Column:
     return F.coalesce(F.exists(_fields(record), text), F.lit(False))
 
 
+def erase_rows(table: StoredTable, schema: str, column: str, value: str) -> DataFrame:
+    """Erase the rows with a value from a table; returns the table's rows before."""
+    seen = table.state()
+    rows = table.read(schema, seen)
+    table.replace(rows.where(~F.col(column).eqNullSafe(value)), seen)
+    return rows
+
+
 def erase_gamer(spark: SparkSession, raw: StoredTable, published: StoredTable, files: StoredTable,
                 unsearched: StoredTable, login: str) -> DataFrame:
     """Erase a gamer from the raw table, the published table and the landing files; count what went.
@@ -77,9 +94,7 @@ def erase_gamer(spark: SparkSession, raw: StoredTable, published: StoredTable, f
     counts = []
     for name, table, column, schema in (("raw_logs", raw, "user_login", RAW_SCHEMA),
                                         ("events_enhanced", published, "gamer_name", ENRICHED_SCHEMA)):
-        seen = table.state()
-        rows, found = table.read(schema, seen), F.col(column).eqNullSafe(login)
-        table.replace(rows.where(~found), seen)
+        rows, found = erase_rows(table, schema, column, login), F.col(column).eqNullSafe(login)
         counts.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_before"),
                                F.count_if(found).alias("rows_removed")))
     seen = files.state()
@@ -103,7 +118,30 @@ def gamer_erasure(spark: SparkSession, data_dir: str, login: str = "grindbot_0")
     return erase_gamer(spark, *tables, StoredTable(spark, f"{base}/unsearched"), login)
 
 
-# -- DuckDB statement of the same result, used by the tests ---------------------
+def published_change_capture(spark: SparkSession, data_dir: str, login: str = "grindbot_0") -> DataFrame:
+    """What a merge, a restatement and an erasure changed in the published table, for copies of it to follow.
+
+    The changes are stored and replayed on a copy of the old state, which must then equal the new one.
+    """
+    base = run_dir(spark, "change_capture")
+    raw, geo, labels = [read_table(spark, data_dir, n) for n in ("raw_logs", "geo_ranges", "hour_labels")]
+    published, marks, copy = [adopt_table(spark, f"{base}/{folder}", data_dir, name) for folder, name in (
+        ("events_enhanced", "events_enhanced"), ("feed_marks", "feed_marks"), ("copy", "events_enhanced"))]
+    before = published.read(ENRICHED_SCHEMA)
+    merge_pending(spark, raw, marks, published, geo, labels)
+    restate_table(published, geo, labels)
+    erase_rows(published, ENRICHED_SCHEMA, "gamer_name", login)
+    after = published.read(ENRICHED_SCHEMA)
+    changes = StoredTable(spark, f"{base}/changes")
+    changes.replace(table_changes(before, after, list(EVENT)))
+    seen = copy.state()
+    copy.replace(apply_changes(copy.read(ENRICHED_SCHEMA, seen), changes.read(CHANGE_SCHEMA)), seen)
+    if not table_changes(copy.read(ENRICHED_SCHEMA), after, list(EVENT)).isEmpty():
+        raise RuntimeError("the changes do not lead from the old state to the new one")
+    return changes.read(CHANGE_SCHEMA)
+
+
+# -- DuckDB statements of the same results, used by the tests -------------------
 
 _EVENTS_SQL = ("(SELECT DISTINCT ip_address, gamer_name AS user_login, game_event_name AS user_event, "
                "game_event_utc AS datetime_iso8601 FROM events_enhanced)")
@@ -116,3 +154,17 @@ SELECT {', '.join(ENRICHED_COLUMNS)} FROM events_enhanced e
 WHERE hash(ip_address, gamer_name, game_event_name, game_event_utc) NOT IN (
   SELECT hash(ip_address, gamer_name, game_event_name, game_event_utc) FROM placed)
 """
+
+_SAME_EVENT_SQL = "PARTITION BY ip_address, gamer_name, game_event_name, game_event_utc"
+
+PUBLISHED_CHANGE_CAPTURE_SQL = f"""
+WITH merged AS MATERIALIZED ({INCREMENTAL_ENRICH_MERGE_SQL}),
+restated AS MATERIALIZED ({GEO_UPDATE_RESTATEMENT_SQL.replace("events_enhanced", "merged")}),
+changed AS (SELECT {', '.join(ENRICHED_COLUMNS)}, sum(n) AS n
+            FROM (SELECT *, 1 AS n FROM restated WHERE gamer_name IS DISTINCT FROM 'grindbot_0'
+                  UNION ALL SELECT {', '.join(ENRICHED_COLUMNS)}, -1 FROM events_enhanced) GROUP BY ALL HAVING sum(n) <> 0)
+SELECT * EXCLUDE (n), CASE WHEN n > 0 THEN 'INSERT' ELSE 'DELETE' END AS change_type,
+       min(n) OVER ({_SAME_EVENT_SQL}) < 0 AND max(n) OVER ({_SAME_EVENT_SQL}) > 0 AS is_update,
+       CAST(abs(n) AS BIGINT) AS copies
+FROM changed
+"""
