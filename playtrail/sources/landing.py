@@ -68,6 +68,23 @@ def read_landing_files(spark: SparkSession, location: str, fmt: str = "wholetext
     return _arrivals(df, location, body)
 
 
+def read_noticed_files(notices: DataFrame, location: str) -> DataFrame:
+    """Read the files that arrival notices ``(file_name, landed_at, path)`` name, as ``(file_name, landed_at, body)``.
+
+    ``path`` is relative to ``location``, which is never listed.  The paths are
+    gathered to open them, so a stream should limit the notices of a batch.  A
+    file without content has an empty body; a missing one is an error.
+    """
+    spark, root = notices.sparkSession, location.rstrip("/")
+    # Spark takes paths for patterns, so the signs of patterns are escaped.
+    paths = [root + "/" + re.sub(r"([\\{}\[\]*?])", r"\\\1", r.path) for r in notices.select("path").distinct().toLocalIterator()]
+    if not paths:
+        return notices.select("file_name", "landed_at", F.lit("").alias("body"))
+    files = spark.read.format("text").option("wholetext", True).load(paths)
+    bodies = files.select(_file_name(F.col("_metadata.file_path"), location).alias("path"), F.col("value").alias("body"))
+    return notices.join(bodies, "path", "left").select("file_name", "landed_at", F.coalesce("body", F.lit("")).alias("body"))
+
+
 def stream_landing_files(spark: SparkSession, location: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files that land under ``location``, each as one text, like ``read_landing_files``."""
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
@@ -114,10 +131,10 @@ def _one_version(files: DataFrame, choose: Callable[[Column, Column], Column]) -
     name = F.col("file_name").eqNullSafe(F.col("_name"))
     repeated = broadcast_if_small(files.groupBy("file_name").count().where("count > 1")
                                   .select(F.col("file_name").alias("_name")))
-    single = files.join(repeated, name, "left_anti").select("file_name", "landed_at", "body")
-    chosen = choose(F.struct("landed_at", "body"), F.col("landed_at"))
-    return single.union(files.join(repeated, name, "left_semi").groupBy("file_name").agg(chosen.alias("v")).select(
-        "file_name", F.col("v.landed_at").alias("landed_at"), F.col("v.body").alias("body")))
+    others = [c for c in files.columns if c != "file_name"]
+    chosen = choose(F.struct(*others), F.col("landed_at"))
+    return files.join(repeated, name, "left_anti").select("file_name", *others).union(
+        files.join(repeated, name, "left_semi").groupBy("file_name").agg(chosen.alias("v")).select("file_name", "v.*"))
 
 
 def _is_array(text: Column) -> Column:

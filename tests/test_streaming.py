@@ -201,3 +201,23 @@ def test_continuous_load_goes_on_after_bulk_loads(spark, tmp_path):
     (folder / "last.json").write_text(_body("c", 1))
     assert stream("cp") == {"a b+c.json": 3, "later.json": 2, "last.json": 1}
     assert stream("new-cp") == {"a b+c.json": 3, "later.json": 2, "last.json": 1}
+
+
+def test_only_new_noticed_files_are_opened(spark, tmp_path):
+    # Made-up files; the folder is never listed, and handled files may be gone.
+    root, landing = str(tmp_path / "state"), tmp_path / "landing"
+    tables = ig.open_tables(spark, root)
+
+    def notice(*names):
+        rows = [(n, dt.datetime(2024, 5, 1), f"v1/{n}") for n in names]
+        ig.ingest_batch(tables, spark.createDataFrame(rows, ig.NOTICE_SCHEMA), location=str(landing))
+        return sorted((r.log_file_name, r.log_file_row_id) for r in tables.raw.read(ig.RAW_SCHEMA).collect())
+
+    (landing / "v1").mkdir(parents=True)
+    for name in ("a [1] b+c.json", "unnoticed.json", "later.json"):
+        (landing / "v1" / name).write_text(_body("a", 1))
+    (landing / "v1" / "empty.json").write_text("")
+    assert notice("a [1] b+c.json", "empty.json", "a [1] b+c.json") == [("a [1] b+c.json", 1)]
+    (landing / "v1" / "a [1] b+c.json").unlink()
+    assert notice("a [1] b+c.json", "later.json") == [("a [1] b+c.json", 1), ("later.json", 1)]
+    assert tables.history.read(ig.HISTORY_SCHEMA).count() == 3
