@@ -8,6 +8,8 @@ text - has no value.  The value is unsigned 32-bit, so it is a ``bigint``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +67,43 @@ def network_text(join_key: Column | str) -> Column:
     a = F.shiftright(k, 24).bitwiseAND(F.lit(255))
     b = F.shiftright(k, 16).bitwiseAND(F.lit(255))
     return F.concat_ws(".", a.cast("string"), b.cast("string"), F.lit("0"), F.lit("0/16"))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _hex_groups(half: Column) -> Column:
+    return F.when(half == "", F.array().cast("array<string>")).otherwise(F.split(half, ":"))
+
+
+def _key_of_groups(groups: Column) -> Column:
+    """The key of an address given as the groups before and after its ``::`` and whether it has one."""
+    missing = 8 - F.size(groups["first"]) - F.size(groups["second"])
+    complete = F.when(groups["halves"] == 1, missing == 0).otherwise((groups["halves"] == 2) & (missing >= 1))
+    valid = complete & F.forall(F.concat(groups["first"], groups["second"]), lambda g: g.rlike(r"\A[0-9a-f]{1,4}\z"))
+    digits = lambda side: F.array_join(F.transform(side, lambda g: F.lpad(g, 4, "0")), "")
+    return F.when(valid, F.concat(digits(groups["first"]), F.repeat(F.lit("0000"), missing), digits(groups["second"])))
+
+
+def address_key(ip: Column | str) -> Column:
+    """A valid IPv4 or IPv6 address as 32 hexadecimal digits, which sort like the addresses; NULL for other text.
+
+    An IPv6 address may be written in any way: short or long, in either case,
+    with its last 32 bits as an IPv4 address.  An IPv4 address gets the key of
+    the IPv6 address it is mapped to (``::ffff:a.b.c.d``).
+    """
+
+    def with_groups_for(ending: Column) -> Column:
+        """The text with its IPv4 ending, if any, as two more groups."""
+        digits = F.lpad(F.lower(F.hex(ip_to_int(ending))), 8, "0")
+        start = F.when(text == ending, F.lit("::ffff:")).otherwise(F.left(text, F.length(text) - F.length(ending)))
+        return let(digits, lambda d: F.concat(start, d.substr(1, 4), F.lit(":"), d.substr(5, 4)))
+
+    text = F.lower(_col(ip))
+    plain = F.when(text.contains("."), let(F.regexp_extract(text, r"\A(?:.*:)?([0-9.]+)\z", 1), with_groups_for)).otherwise(text)
+    groups = lambda halves: F.struct(
+        F.size(halves).alias("halves"), _hex_groups(F.get(halves, F.lit(0))).alias("first"),
+        _hex_groups(F.coalesce(F.get(halves, F.lit(1)), F.lit(""))).alias("second"))
+    return let(let(F.split(plain, "::"), groups), _key_of_groups)

@@ -9,6 +9,8 @@ when the range table fits the broadcast limit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,15 @@ from playtrail.sources.lookup import clean_hour_labels
 from playtrail.tables import ENRICHED_SCHEMA, GEO_COLUMNS, RAW_COLUMNS, read_table
 
 
-def enrich(raw: DataFrame, geo: DataFrame, hour_labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def enrich(raw: DataFrame, geo: DataFrame, hour_labels: DataFrame, keep: tuple[str, ...] = (),
+           locate: Callable[[DataFrame, DataFrame], DataFrame] = ip_range_join) -> DataFrame:
     """Enrich raw events into the eleven published columns, followed by the raw columns in ``keep``.
 
     Rows with an invalid or NULL address, no containing range, a NULL event
     time or a NULL time zone drop out; overlapping ranges give several rows.
+    ``locate`` pairs events with ranges; ``address_range_join`` takes IPv6 too.
     """
-    located = ip_range_join(raw.select(*RAW_COLUMNS), geo)
+    located = locate(raw.select(*RAW_COLUMNS), geo)
     located = located.withColumn("game_event_ltz", local_time("datetime_iso8601", "timezone"))
     labels = F.broadcast(clean_hour_labels(hour_labels))
     joined = located.join(labels, hour_of_day(located["game_event_ltz"]) == labels["hour"], "inner")
