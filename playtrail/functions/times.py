@@ -76,3 +76,19 @@ def epoch_micros_ntz(ts: Column | str) -> Column:
 def trim_label(text: Column | str) -> Column:
     """Remove surrounding spaces, tabs, carriage returns and line feeds; keep case."""
     return F.btrim(_col(text), F.lit(LABEL_SPACE))
+
+
+def utc_instant(local: Column | str, zone: Column | str) -> Column:
+    """The UTC time, zone-less, at which clocks in a per-row IANA zone show a local time.
+
+    Where clocks show it twice, the first time counts.  Where they skip it, the
+    result is the moment of the jump.
+    """
+    local, zone = _col(local), _col(zone)
+    # For a skipped time this is as long after the jump as the skipped time lies beyond its start.
+    found = F.convert_timezone(zone, F.lit("UTC"), local)
+    skipped = F.timestamp_diff("MINUTE", local, local_time(found, zone))
+    minutes = F.sequence(-skipped, F.lit(0).cast("bigint"))
+    jump = F.get(F.filter(F.transform(minutes, lambda m: F.timestamp_add("MINUTE", m, found)),
+                          lambda t: local_time(t, zone) >= local), F.lit(0))
+    return F.when(skipped > 0, jump).otherwise(found)

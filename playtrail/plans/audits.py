@@ -91,6 +91,34 @@ def incremental_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.read(REPORT_SCHEMA, folders=added)
 
 
+def load_volumes(raw: DataFrame, weeks: int = 4) -> DataFrame:
+    """Loaded rows and the median delay of files per UTC date, beside what the same weekday of earlier weeks suggests.
+
+    Medians keep a single odd day from shifting what is expected.  All but the
+    first aggregates work on one row per file load or per date.
+    """
+    day = lambda time: F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+    loads = raw.groupBy("log_file_name", "load_ltz").agg(
+        F.count("*").alias("n"), F.max(epoch_micros_ntz("datetime_iso8601")).alias("newest"))
+    delay = (F.unix_micros("load_ltz") - F.col("newest")) / F.lit(1_000_000.0)
+    found = loads.groupBy(day(F.col("load_ltz")).alias("load_date")).agg(
+        F.sum("n").alias("loaded_rows"), F.median(delay).alias("delay_seconds"))
+    dates = found.agg(F.sequence(F.min("load_date"), F.max("load_date")).alias("all")).select(F.explode("all").alias("load_date"))
+    days = dates.join(found, "load_date", "left").withColumn("loaded_rows", F.coalesce("loaded_rows", F.lit(0)))
+    later = F.transform(F.sequence(F.lit(1), F.lit(weeks)), lambda w: F.date_add("load_date", w * 7))
+    expected = days.withColumn("load_date", F.explode(later)).groupBy("load_date").agg(
+        F.median("loaded_rows").alias("expected_rows"), F.median("delay_seconds").alias("expected_delay"))
+    return days.join(expected, "load_date", "left").select(
+        "load_date", "loaded_rows", "delay_seconds", "expected_rows", "expected_delay",
+        F.coalesce(F.col("loaded_rows") < F.col("expected_rows") / 2, F.lit(False)).alias("few_rows"),
+        F.coalesce(F.col("delay_seconds") > F.col("expected_delay") * 2, F.lit(False)).alias("late_files"))
+
+
+def load_volume_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates with unusually few loaded rows or unusually late files, among all dates."""
+    return load_volumes(read_table(spark, data_dir, "raw_logs"))
+
+
 # -- DuckDB statements of the same results, used by the tests -------------------
 
 _PLACE_SQL = "g.join_key = p.v // 65536 * 65536 AND p.v BETWEEN g.start_ip_int AND g.end_ip_int"
@@ -128,3 +156,14 @@ SELECT CAST(load_ltz AS DATE) AS load_date, count(*) AS rows, count(DISTINCT log
        count(*) FILTER (WHERE epoch_us(load_ltz) - epoch_us(datetime_iso8601) > 86400000000) AS late_rows
 FROM p JOIN d ON d.load_date = CAST(load_ltz AS DATE) GROUP BY 1
 """
+
+LOAD_VOLUME_ALARM_SQL = """
+WITH l AS (SELECT log_file_name, load_ltz, count(*) AS n, epoch_us(load_ltz) - epoch_us(max(datetime_iso8601)) AS late
+           FROM raw_logs GROUP BY ALL),
+f AS (SELECT CAST(load_ltz AS DATE) AS d, CAST(sum(n) AS BIGINT) AS n, median(late / 1000000.0) AS late FROM l GROUP BY 1),
+a AS (SELECT CAST(unnest(generate_series((SELECT min(d) FROM f), (SELECT max(d) FROM f), INTERVAL 1 DAY)) AS DATE) AS d),
+v AS (SELECT a.d, coalesce(f.n, 0) AS n, f.late FROM a LEFT JOIN f USING (d)),
+e AS (SELECT v.d, median(w.n) AS n, median(w.late) AS late FROM v JOIN v w ON v.d - w.d IN (7, 14, 21, 28) GROUP BY 1)
+SELECT v.d, v.n, v.late, e.n, e.late, coalesce(v.n < e.n / 2, false), coalesce(v.late > 2 * e.late, false)
+FROM v LEFT JOIN e USING (d)
+"""
