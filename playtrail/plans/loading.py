@@ -20,6 +20,7 @@ from playtrail.session import run_dir
 from playtrail.sinks.marks import set_mark
 from playtrail.sinks.stored_tables import StoredTable
 from playtrail.sources import landing as ld
+from playtrail.sources.typed_records import record_fields, typed_records
 from playtrail.streaming.ingest import IngestTables, open_tables
 from playtrail.tables import RAW_COLUMNS, RAW_SCHEMA, read_table
 
@@ -206,6 +207,18 @@ def _replace_or_append(spark: SparkSession, data_dir: str, mode: str) -> DataFra
     return table.read(RAW_SCHEMA)
 
 
+def typed_record_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records of valid files with a column per key; return every key path with its type."""
+    base = run_dir(spark, "typed_records")
+    records = ld.explode_records(ld.parse_bodies(ld.latest_versions(_files(spark, data_dir))), ["file_name"]).persist()
+    try:
+        fields = record_fields(records)
+        typed_records(records, fields).write.parquet(f"{base}/records")
+    finally:
+        records.unpersist()
+    return fields
+
+
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored raw table with a fresh load of the landing files; read it back."""
     return _replace_or_append(spark, data_dir, "replace")
