@@ -159,7 +159,7 @@ FROM p JOIN d ON d.load_date = CAST(load_ltz AS DATE) GROUP BY 1
 
 LOAD_VOLUME_ALARM_SQL = """
 WITH l AS (SELECT log_file_name, load_ltz, count(*) AS n, epoch_us(load_ltz) - epoch_us(max(datetime_iso8601)) AS late
-           FROM raw_logs GROUP BY ALL),
+           FROM raw_logs GROUP BY log_file_name, load_ltz),
 f AS (SELECT CAST(load_ltz AS DATE) AS d, CAST(sum(n) AS BIGINT) AS n, median(late / 1000000.0) AS late FROM l GROUP BY 1),
 a AS (SELECT CAST(unnest(generate_series((SELECT min(d) FROM f), (SELECT max(d) FROM f), INTERVAL 1 DAY)) AS DATE) AS d),
 v AS (SELECT a.d, coalesce(f.n, 0) AS n, f.late FROM a LEFT JOIN f USING (d)),
