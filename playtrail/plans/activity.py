@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from playtrail.functions.times import epoch_micros_ntz
 from playtrail.tables import read_table
 
-HOUR_MICROS = 3_600_000_000
 
 
 def per_country_day(enhanced: DataFrame) -> DataFrame:
@@ -62,17 +61,17 @@ def country_switches(enhanced: DataFrame) -> DataFrame:
 def travel_pairs(enhanced: DataFrame, max_seconds: int = 3600) -> DataFrame:
     """Consecutive distinct event times of a gamer, in different countries, < max_seconds apart.
 
-    The successor of each time is found with a window over (gamer, hour of
-    time), so no gamer's history sits in one task; the successor of an
-    hour's last time is the first time of the next hour, joined from a
-    per-(gamer, hour) summary.  Pairs farther than an hour apart cannot
-    qualify, so only the next hour matters.
+    The successor of each time is found with a window over the gamer and a
+    stretch of ``max_seconds``, so no gamer's history sits in one task; the
+    successor of a stretch's last time is the first time of the next stretch,
+    joined from a summary per gamer and stretch.  Times farther apart cannot
+    qualify, so only the next stretch matters.
     """
     e = enhanced.where(F.col("gamer_name").isNotNull() & F.col("game_event_utc").isNotNull()
                        & F.col("country").isNotNull()) \
         .select("gamer_name", F.col("game_event_utc").alias("t"), "country").distinct()
     times = e.select("gamer_name", "t").distinct() \
-        .withColumn("chunk", F.floor(epoch_micros_ntz("t") / F.lit(HOUR_MICROS)))
+        .withColumn("chunk", F.floor(epoch_micros_ntz("t") / F.lit(max_seconds * 1_000_000)))
     within = times.withColumn(
         "nt", F.lead("t").over(Window.partitionBy("gamer_name", "chunk").orderBy("t")))
     firsts = times.groupBy("gamer_name", "chunk").agg(F.min("t").alias("next_first")) \

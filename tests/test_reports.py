@@ -41,6 +41,13 @@ def test_matches_duckdb(spark, request, which, job, sql):
     assert_same(rows_of(job(spark, d)), duck_rows(d, sql))
 
 
+@pytest.mark.parametrize("seconds", [60, 20_000])
+def test_travel_within_any_time(spark, small_dir, seconds):
+    published = spark.read.parquet(f"{small_dir}/events_enhanced.parquet")
+    sql = ac.IMPOSSIBLE_TRAVEL_SQL.replace("3600 SECOND", f"{seconds} SECOND")
+    assert_same(rows_of(ac.travel_pairs(published, seconds)), duck_rows(small_dir, sql))
+
+
 def test_overlaps_identical_rows_and_wide_ranges(spark):
     geo = spark.createDataFrame([
         (0, 10, 20, "x", None, None, None), (0, 10, 20, "x", None, None, None),
