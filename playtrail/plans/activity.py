@@ -16,7 +16,6 @@ from playtrail.functions.times import epoch_micros_ntz
 from playtrail.tables import read_table
 
 
-
 def per_country_day(enhanced: DataFrame) -> DataFrame:
     return enhanced.groupBy("country", F.to_date("game_event_ltz").alias("event_date")) \
         .agg(F.count(F.lit(1)).alias("events"))
