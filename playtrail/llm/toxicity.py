@@ -1,10 +1,12 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 Learning takes a bounded random sample of the labelled documents.  From it come
-the terms that tell the two labels apart, and the examples to compare with.
+all terms that tell the two labels apart, and the examples to compare with.
 Terms are words and the beginnings of words, because insults are inflected.
+Terms that occur alike under both labels weigh nothing: topics would otherwise
+decide which examples are near.
 
-Scoring reads each text once and keeps only its counts of those few terms; the
+Scoring reads each text once and keeps only its counts of the telling terms; the
 document frequencies cover all documents.  The examples form an inverted index
 in blocks.  The greatest weight of each term in a block bounds the cosine that
 its examples can reach, so a search visits the most promising blocks first and
@@ -28,9 +30,8 @@ from playtrail.tables import read_table
 
 # Labelled documents to learn from at most; a random sample of this size if there are more.
 MAX_EXAMPLES = 10_000
-MAX_TERMS = 64
-# Least chi-squared value of a term: far above chance for the number of terms that are tried.
-MIN_CHI_SQUARED = 25.0
+# Least log-likelihood ratio of a telling term.  Chance alone exceeds it for one term in about 50,000.
+MIN_RATIO = 18.0
 BEGINNINGS = (5, 7)
 NEIGHBOURS = 15
 THRESHOLD = 0.5
@@ -74,8 +75,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def telling_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
-    """The terms whose presence says most about the label, without several beginnings of one word."""
+def telling_terms(sample: DataFrame) -> list[str]:
+    """All terms whose presence depends on the label, without several beginnings of one word."""
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,21 +93,27 @@ def telling_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
     clean, toxic = totals["clean"] or 0, totals["toxic"] or 0
     if not clean or not toxic:
         return []
+    n = float(clean + toxic)
+
+    def part(seen: Column, label: int, has_term: Column) -> Column:
+        """What texts of one label, with or without the term, add to the ratio."""
+        return F.when(seen > 0, seen * F.log(seen * n / (has_term * float(label)))).otherwise(0.0)
+
     a, b = F.col("toxic").cast("double"), F.col("clean").cast("double")
-    chi_squared = (F.lit(float(clean + toxic)) * F.pow(a * (clean - b) - b * (toxic - a), 2)
-                   / ((a + b) * (clean + toxic - a - b + 1e-9) * float(clean) * toxic))
+    ratio = 2 * (part(a, toxic, a + b) + part(b, clean, a + b)
+                 + part(toxic - a, toxic, n - a - b) + part(clean - b, clean, n - a - b))
     rated = (sample.select(F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
              .mapInArrow(presence, "term string, clean bigint, toxic bigint")
              .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where("clean + toxic >= 5").withColumn("value", chi_squared).where(F.col("value") >= MIN_CHI_SQUARED)
-             .orderBy(F.desc("value"), F.length("term"), "term").limit(20 * max_terms).collect())
+             .withColumn("ratio", ratio).where(F.col("ratio") >= MIN_RATIO)
+             .orderBy(F.desc("ratio"), F.length("term"), "term").collect())
     terms, seen = [], set()
     for row in rated:
         same = (row["term"][:4], row["clean"], row["toxic"])
         if same not in seen:
             seen.add(same)
             terms.append(row["term"])
-    return terms[:max_terms]
+    return terms
 
 
 def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:

@@ -13,14 +13,14 @@ CALM = [f"calm{chr(97 + i)}{chr(97 + j)}" for i in range(10) for j in range(10)]
 RUDE = ["blorkhead", "snargface", "grumbletoad"]
 
 
-def corpus(n: int, seed: int) -> tuple[dict, list]:
+def corpus(n: int, seed: int, rude: list[str] = RUDE) -> tuple[dict, list]:
     rng = random.Random(seed)
     texts, labels = {}, []
     for i in range(n):
         toxic = int(rng.random() < 0.2)
         words = [rng.choice(CALM) for _ in range(rng.randrange(5, 60))]
         for _ in range(toxic * rng.randrange(1, 4)):
-            words.insert(rng.randrange(len(words)), rng.choice(RUDE) + rng.choice(["", "s", "ish", "!", "###"]))
+            words.insert(rng.randrange(len(words)), rng.choice(rude) + rng.choice(["", "s", "ish", "!", "###"]))
         texts[i] = " ".join(words)
         labels.append((i, None if i % 97 == 5 else toxic))
     return texts, labels
@@ -38,6 +38,19 @@ def test_held_out_documents_are_told_apart(spark, make_docs):
     assert score[2002] >= 0.5 and max(score[2000], score[2001], score[2003]) < 0.1 and score[2000] == score[2001]
 
 
+def test_many_different_insults_are_learned(spark, make_docs):
+    rng = random.Random(8)
+    rude = ["".join(rng.choice("bdfgklmnrstz") + rng.choice("aeiou") for _ in range(4)) for _ in range(150)]
+    texts, labels = corpus(9000, 3, rude)
+    docs = make_docs(list(texts.items()) + list(texts.items())[:50])  # some rows occur twice
+    scored = toxicity_scores(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), F.col("doc_id") < 6000).collect()
+    assert len(scored) == len(texts) + 50
+    score = {r["doc_id"]: r["score"] for r in scored}
+    held_out = [(score[i] >= 0.5, toxic) for i, toxic in labels[6000:] if toxic is not None]
+    assert sum(hit for hit, toxic in held_out if toxic) >= 0.9 * sum(toxic for _, toxic in held_out)
+    assert sum(hit for hit, toxic in held_out if not toxic) <= 5
+
+
 def test_index_finds_the_same_neighbours_as_all_cosines():
     rng = np.random.default_rng(3)
     idf = rng.uniform(0.5, 5, 20)
