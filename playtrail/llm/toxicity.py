@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,19 @@ from playtrail.tables import read_table
 
 # Labelled documents to learn from at most; a random sample of this size if there are more.
 MAX_EXAMPLES = 10_000
-# Least log-likelihood ratio of a telling term.  Chance alone exceeds it for one term in about 50,000.
-MIN_RATIO = 18.0
+# Least chi-squared value of a term: far above chance for the number of terms that are tried.
+MIN_CHI_SQUARED = 25.0
+# Rarer terms show nothing: each comes from one text or its copies.
+MIN_TEXTS = 5
 BEGINNINGS = (5, 7)
 NEIGHBOURS = 15
 THRESHOLD = 0.5
 BLOCK_EXAMPLES = 64
 # Words whose terms are remembered while texts are read.
 REMEMBERED_WORDS = 200_000
+# Near copies among the examples count once.  Each number orders the hashes of word triples anew; the least one of
+# a text is a key that near copies share.
+COPY_ORDERS = (0, 0x5BD1E995, 0xC2B2AE35)
 
 # Letters in lower case; every other ASCII character separates words.
 LETTERS = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 32 for b in range(256))
@@ -75,6 +81,29 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def different_texts(sample: DataFrame) -> DataFrame:
+    """``sample`` with one row, that of the least ``doc_id``, of each group of near copies.
+
+    Many copies of one text would otherwise make all its words look telling.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for text in batch.column(1):
+                words = (text.as_py() or b"").translate(LETTERS).split()
+                hashes = np.array([crc32(b" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))])
+                keys.append([int((hashes ^ order).min()) for order in COPY_ORDERS])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "keys"])
+
+    id_type = sample.schema["doc_id"].dataType.simpleString()
+    left = sample.select("doc_id", F.col("text").cast("binary").alias("text")) \
+        .mapInArrow(run, f"doc_id {id_type}, keys array<bigint>")
+    for i in range(len(COPY_ORDERS)):
+        left = left.groupBy(F.col("keys")[i]).agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("first.*")
+    return sample.join(F.broadcast(left.select("doc_id")), "doc_id")
+
+
 def telling_terms(sample: DataFrame) -> list[str]:
     """All terms whose presence depends on the label, without several beginnings of one word."""
 
@@ -93,20 +122,15 @@ def telling_terms(sample: DataFrame) -> list[str]:
     clean, toxic = totals["clean"] or 0, totals["toxic"] or 0
     if not clean or not toxic:
         return []
-    n = float(clean + toxic)
-
-    def part(seen: Column, label: int, has_term: Column) -> Column:
-        """What texts of one label, with or without the term, add to the ratio."""
-        return F.when(seen > 0, seen * F.log(seen * n / (has_term * float(label)))).otherwise(0.0)
-
     a, b = F.col("toxic").cast("double"), F.col("clean").cast("double")
-    ratio = 2 * (part(a, toxic, a + b) + part(b, clean, a + b)
-                 + part(toxic - a, toxic, n - a - b) + part(clean - b, clean, n - a - b))
+    chi_squared = (F.lit(float(clean + toxic)) * F.pow(a * (clean - b) - b * (toxic - a), 2)
+                   / ((a + b) * (clean + toxic - a - b + 1e-9) * float(clean) * toxic))
     rated = (sample.select(F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
              .mapInArrow(presence, "term string, clean bigint, toxic bigint")
              .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .withColumn("ratio", ratio).where(F.col("ratio") >= MIN_RATIO)
-             .orderBy(F.desc("ratio"), F.length("term"), "term").collect())
+             .where(F.col("clean") + F.col("toxic") >= MIN_TEXTS)
+             .withColumn("value", chi_squared).where(F.col("value") >= MIN_CHI_SQUARED)
+             .orderBy(F.desc("value"), F.length("term"), "term").collect())
     terms, seen = [], set()
     for row in rated:
         same = (row["term"][:4], row["clean"], row["toxic"])
@@ -211,7 +235,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
     examples, or 0 without examples.
     """
     usable = labels if learn_from is None else labels.where(learn_from)
-    sample = stored(labelled_sample(docs, usable, max_examples), "toxicity-examples")
+    sample = stored(labelled_sample(docs, usable, max_examples), "labelled-sample")
+    sample = stored(different_texts(sample), "toxicity-examples")
     terms = telling_terms(sample)
     counted = stored(term_counts(docs, terms), "toxicity-terms")
     n_docs = counted.count()
