@@ -6,6 +6,7 @@ often as the element that holds it, in every page.  Tokens here are elements,
 named by their path from the root, and texts inside them; the path nests a text
 under its element.  A text whose occurrences over the pages of a host equal those
 of its element belongs to the template.  What remains fills the template's slots.
+A constant heading between two of these, such as "Summary", belongs to the article.
 
 Occurrences are compared by a combined hash over pages, a plain aggregate.  So
 the pages of a host never meet in one task, however many there are.
@@ -18,10 +19,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.llm.html_blocks import text_blocks
+from playtrail.llm.html_blocks import is_heading, text_blocks
 from playtrail.llm.storage import stored
 from playtrail.llm.url_filters import host_of
 from playtrail.tables import read_table
@@ -38,16 +39,16 @@ def _hash(*parts: str) -> int:
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
-    """``page_id, url, texts, keys, tokens``: the text blocks of each page and what the template search needs.
+    """``page_id, url, texts, keys, headings, tokens``: the text blocks of each page and what the template search needs.
 
-    ``keys`` name each block's text in its element.  ``tokens`` count each
+    ``keys`` name each block's text in its element, ``headings`` tell which blocks are headings.  ``tokens`` count each
     element (``text`` is NULL) and each text in it.
     """
     id_type = pages.schema["page_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, keys, tokens = [], [], []
+            texts, keys, headings, tokens = [], [], [], []
             for html in batch.column(2):
                 blocks = text_blocks(html.as_py())
                 names = [(_hash(path), _hash(path, text)) for path, text in blocks]
@@ -56,15 +57,16 @@ def page_blocks(pages: DataFrame) -> DataFrame:
                     counts.update({(PAGE, None): 1, (PAGE, _hash(*(text for _, text in blocks))): 1})
                 texts.append([text for _, text in blocks])
                 keys.append([key for _, key in names])
+                headings.append([is_heading(path) for path, _ in blocks])
                 tokens.append([{"element": e, "text": t, "times": n} for (e, t), n in counts.items()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.list_(pa.string())),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(tokens, TOKENS)],
-                ["page_id", "url", "texts", "keys", "tokens"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(headings, pa.list_(pa.bool_())), pa.array(tokens, TOKENS)],
+                ["page_id", "url", "texts", "keys", "headings", "tokens"])
 
     return pages.select("page_id", "url", "html").mapInArrow(
         run, f"page_id {id_type}, url string, texts array<string>, keys array<bigint>, "
-             "tokens array<struct<element: bigint, text: bigint, times: int>>")
+             "headings array<boolean>, tokens array<struct<element: bigint, text: bigint, times: int>>")
 
 
 def template_texts(blocks: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -72,10 +74,13 @@ def template_texts(blocks: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
     A host whose pages all have the same text shows no template.
     """
+    mark = F.xxhash64("page", "token.times")
+    # Sums, unlike exclusive ors, do not cancel out when a page is repeated; halves of the hash keep them from overflowing.
+    vector = F.struct(F.sum(F.shiftrightunsigned(mark, 33)), F.sum(mark.bitwiseAND(F.lit(0x7FFFFFFF))))
     occurrences = (blocks.select(host_of(F.col("url")).alias("host"), F.xxhash64("page_id", "url").alias("page"),
                                  F.explode("tokens").alias("token"))
                    .groupBy("host", "token.element", "token.text")
-                   .agg(F.bit_xor(F.xxhash64("page", "token.times")).alias("vector"), F.count("*").alias("n_pages"))
+                   .agg(vector.alias("vector"), F.count("*").alias("n_pages"))
                    .where(F.col("n_pages") >= min_pages))
     elements = occurrences.where("text IS NULL").drop("text")
     return (occurrences.where("text IS NOT NULL")
@@ -96,8 +101,14 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     blocks = stored(page_blocks(pages), "page-blocks")
     # Stored first, so that Spark knows its size and need not shuffle the texts for a small table.
     templates = stored(template_texts(blocks, min_pages), "page-templates")
-    keyed = blocks.select("page_id", "url", F.arrays_zip("texts", "keys").alias("blocks"), host_of(F.col("url")).alias("host"))
-    kept = F.filter("blocks", lambda b: ~F.array_contains("template", b["keys"]))
+    keyed = blocks.select("page_id", "url", F.arrays_zip("texts", "keys", "headings").alias("blocks"),
+                          host_of(F.col("url")).alias("host"))
+
+    def varies(place: Column) -> Column:
+        """Whether there is a block at the place that is no template text."""
+        return F.coalesce(~F.array_contains("template", F.get("blocks", place)["keys"]), F.lit(False))
+
+    kept = F.filter("blocks", lambda b, i: varies(i) | b["headings"] & varies(i - 1) & varies(i + 1))
     chosen = F.when(F.col("template").isNotNull() & (F.size(kept) > 0), kept).otherwise(F.col("blocks"))
     text = F.array_join(F.transform(chosen, lambda b: b["texts"]), "\n")
     return keyed.join(templates, "host", "left").select("page_id", "url", text.alias("text")) \

@@ -36,6 +36,37 @@ def test_frames_of_an_article_are_not_taken_for_its_surroundings():
         assert text(f"<div {mark}><p>Other</p></div><p>Story</p>") == "Story", mark
 
 
+def test_headings_and_sections_are_not_judged_by_ids_built_from_their_text():
+    page = """<article><h1 id="search-engines">Search engines</h1><p>One</p><h2 id="related-work">Related work</h2><p>Two</p>
+      <h2 id="comments">Comments</h2><p>Three</p></article><div id="comments"><p>First!</p></div>"""
+    assert text(page) == "Search engines\nOne\nRelated work\nTwo\nComments\nThree"
+    assert text('<article><section id="social-media"><h2>Social media</h2><p>All of it</p></section></article>') == \
+        "Social media\nAll of it"
+    for mark in ("comments", "sidebar", "cookie-banner", "left_menu", "ad-slot-3", "site-footer"):
+        assert text(f'<div id="{mark}"><p>Other</p></div><p>Story</p>') == "Story", mark
+
+
+def test_a_teaser_does_not_replace_the_article():
+    story = "<div class='story'><h1>Title</h1><p>A long story that no element marks as an article.</p></div>"
+    assert "A long story" in text(f"{story}<article><p>Also new</p></article>")
+    assert text("<p>Hi</p><article><p>A marked story</p></article>") == "A marked story"
+
+
+def test_a_paragraph_that_is_one_link_stays():
+    assert text("<p>Before</p><p><a href=x>The full report</a></p><p><a>Home</a> | <a>News</a></p><ul><li><a>Menu</a></ul>") == \
+        "Before\nThe full report"
+
+
+def test_shared_headings_stay_inside_articles_and_repeated_rows_change_nothing(spark):
+    page = ("<article><h3 class='site'>Our site</h3><h1>Story {0}</h1><p>Text {0}</p><h2>Summary</h2><p>End {0}</p>"
+            "<h4>More</h4><div>Read more here</div></article>")
+    rows = [(i, f"https://a.org/{i}", page.format(i)) for i in range(30)]
+    for table in (rows, rows + rows):
+        got = extract_main_text(spark.createDataFrame(table, "page_id long, url string, html string")).collect()
+        assert len(got) == len(table)
+        assert {(r["page_id"], r["text"]) for r in got} == {(i, f"Story {i}\nText {i}\nSummary\nEnd {i}") for i in range(30)}
+
+
 def test_constant_texts_of_a_host_are_template(spark):
     page = "<article><h1>Story {0}</h1><p class='x7'>Read more on our site</p><p>Text {0}</p><p>Shared line</p></article>"
     rows = [(i, f"https://a.org/{i}", page.format(i)) for i in range(40)]
