@@ -9,6 +9,8 @@ shingles: where that is one half, all of ``BANDS`` keys miss once in 256
 cases, and texts as long as their window are never missed.  Every match is
 confirmed by the exact share of the text's shingles that the window holds.
 
+Notices of fewer than five words have no shingle: they are looked up whole.
+
 Least values of wide windows come from those of narrower ones, so each level
 costs less than the one before.
 """
@@ -45,6 +47,18 @@ LICENSE_TEXTS = [
                          "3 of the License, or (at your option) any later version."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+                "to this work."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 LICENSES_SCHEMA = "license string, notice string"
 
@@ -59,15 +73,17 @@ def with_values(df: DataFrame, keep: list[str], **values: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*(v.alias(k) for k, v in values.items())))))
 
 
-def with_shingles(df: DataFrame, keep: list[str], text: str) -> DataFrame:
+def with_shingles(df: DataFrame, keep: list[str], text: str, **values: Column) -> DataFrame:
     """Add ``h``: hashes of all runs of five words, in order; NULL where there is none.
 
-    Words are runs of letters and digits, in lower case.
+    Words are runs of letters and digits, in lower case.  Further ``values``
+    may use them as the array ``words``.
     """
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
     places = F.sequence(F.lit(1), F.size("words") - SHINGLE_WORDS + 1)
     hashes = F.transform(places, lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS)))
-    return with_values(with_values(df, keep, words=words), keep, h=F.when(F.size("words") >= SHINGLE_WORDS, hashes))
+    return with_values(with_values(df, keep, words=words), keep,
+                       h=F.when(F.size("words") >= SHINGLE_WORDS, hashes), **values)
 
 
 def step(width: int) -> int:
@@ -91,26 +107,36 @@ def license_shingles(licenses: DataFrame) -> list[tuple[int, str, list[int]]]:
     return [(i, r["license"], r["h"]) for i, r in enumerate(rows)]
 
 
+def short_notices(licenses: DataFrame) -> list[tuple[str, str]]:
+    """Identifier and words, joined by spaces, of the notices that have words but no shingle."""
+    rows = with_shingles(licenses.where("license IS NOT NULL"), ["license"], "notice", notice=F.array_join("words", " ")) \
+        .where("h IS NULL AND notice != ''").select("license", "notice").distinct().orderBy("license", "notice").collect()
+    return [(r["license"], r["notice"]) for r in rows]
+
+
 def licensed_documents(docs: DataFrame, licenses: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """The licenses whose text each document contains.
 
     ``docs`` has ``doc_id, text``; ``licenses`` has ``license, notice``, where
-    a license may have several texts.  Texts under five words are ignored.
+    a license may have several texts.  Texts under five words must occur whole.
     Returns ``doc_id, licenses``, one row per input row: the identifiers, in
     order, of texts of which some window holds at least ``min_containment`` of
-    the distinct shingles.  The array is empty for NULL, empty and short
+    the distinct shingles.  The array is empty for NULL and empty
     documents.  Other columns are ignored.
     """
     known = license_shingles(licenses)
     by_width: dict[int, list] = {}
     for entry in known:
         by_width.setdefault(window_width(len(entry[2])), []).append(entry)
-    frame = with_shingles(docs, ["doc_id"], "text")
+    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    short = [F.when(F.contains(line, F.lit(f" {notice} ")), F.lit(name)) for name, notice in short_notices(licenses)]
+    frame = with_shingles(docs, ["doc_id"], "text",
+                          short=F.array_compact(F.array(*short)) if short else F.array().cast("array<string>"))
     if known:
         # A document that shares no shingle with any text cannot hold most of one: it needs no windows.
         every = F.array(*(F.lit(x) for x in sorted({x for _, _, own in known for x in own})))
-        frame = with_values(frame, ["doc_id"], h=F.when(F.arrays_overlap("h", every), F.col("h")))
-        frame = with_values(frame, ["doc_id", "h"], **{f"least{b}": _reordered("h", o) for b, o in enumerate(ORDERS)})
+        frame = with_values(frame, ["doc_id", "short"], h=F.when(F.arrays_overlap("h", every), F.col("h")))
+        frame = with_values(frame, ["doc_id", "short", "h"], **{f"least{b}": _reordered("h", o) for b, o in enumerate(ORDERS)})
     found: list[Column] = []
     width = 1
     while by_width:
@@ -126,9 +152,10 @@ def licensed_documents(docs: DataFrame, licenses: DataFrame, min_containment: fl
             frame = with_values(frame, [c for c in frame.columns if not c.startswith("least")],
                                 **{f"least{b}": _widened(f"least{b}", width) for b in range(BANDS)})
             width *= 2
-    names = F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))) if found else F.array()
-    return frame.select("doc_id", F.coalesce(F.when(F.col("h").isNotNull(), names.cast("array<string>")),
-                                             F.array().cast("array<string>")).alias("licenses"))
+    none = F.array().cast("array<string>")
+    long = F.when(F.col("h").isNotNull(), F.array_compact(F.array(*found))) if found else none
+    names = F.array_sort(F.array_distinct(F.concat(F.coalesce("short", none), F.coalesce(long, none))))
+    return frame.select("doc_id", names.alias("licenses"))
 
 
 def _reordered(hashes: str, order: int) -> Column:

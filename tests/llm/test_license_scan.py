@@ -16,6 +16,8 @@ def test_whole_and_slightly_changed_texts_are_found(spark, make_docs):
     texts[200], expected[200] = " ".join(words[:-3]), ["GPL-3.0-or-later"]
     texts[201], expected[201] = " ".join(words[:len(words) // 2]), []
     texts[202], expected[202] = f"{LICENSE_TEXTS[0][1]} {filler(9)} {LICENSE_TEXTS[2][1]}", ["Apache-2.0", "MIT"]
+    texts[203], expected[203] = "ALL rights\nreserved", ["LicenseRef-all-rights-reserved"]
+    texts[204], expected[204] = "Overall rights reserved, all rights are reserved", []
     licenses = spark.createDataFrame(LICENSE_TEXTS + [("short", "too short"), (None, "a b c d e f"), ("none", None)], LICENSES_SCHEMA)
     got = {r["doc_id"]: r["licenses"] for r in licensed_documents(make_docs(texts, extra="h,words,license"), licenses).collect()}
     assert got == expected
