@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.ip import NETWORK_SIZE, ip_join_key, is_valid_ipv4, network_of, network_text
 from playtrail.functions.times import epoch_micros_ntz
+from playtrail.operators.broadcast import broadcast_if_small
 from playtrail.operators.geo import BLOCK_BITS, explode_networks, ip_range_join
 from playtrail.tables import GEO_COLUMNS, RAW_COLUMNS, read_table
 
@@ -17,8 +18,14 @@ def invalid_addresses(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Rows identical in all seven columns (NULL equal to NULL), stored two or more times."""
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Rows identical in all seven columns (NULL equal to NULL), stored two or more times.
+
+    Nearly all rows stand once.  Their hashes tell so in little memory, and
+    only rows whose hash occurs again are compared in full.
+    """
+    hashed = raw.select(*RAW_COLUMNS, F.xxhash64(*RAW_COLUMNS).alias("_hash"))
+    again = broadcast_if_small(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    return hashed.join(again, "_hash", "left_semi").groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def first_loaded_per_event(raw: DataFrame) -> DataFrame:

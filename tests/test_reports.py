@@ -6,6 +6,7 @@ import pytest
 
 from playtrail.plans import activity as ac
 from playtrail.plans import quality as qu
+from playtrail.tables import RAW_SCHEMA
 from tests.helpers import assert_same, duck_rows, rows_of
 
 CASES = [
@@ -62,3 +63,10 @@ def test_overlaps_identical_rows_and_wide_ranges(spark):
         (15, 70000, None, 30, 40, "z", 30, 40),
         (15, 70000, None, 69000, 69010, "y", 69000, 69010),
     ])
+
+
+def test_only_repeated_rows_are_compared_in_full(spark):
+    rows = [("a", 1, None, None, "x", None, "1.1.1.1"), ("a", 1, None, None, None, "x", "1.1.1.1"), ("b", 2, None, None, None, None, None)]
+    found = qu.duplicate_rows(spark.createDataFrame([*rows, rows[0], rows[2], rows[2]], RAW_SCHEMA.replace("_ntz", "")))
+    assert {tuple(r) for r in found.collect()} == {(*rows[0], 2), (*rows[2], 3)}
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
