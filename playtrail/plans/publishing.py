@@ -12,7 +12,7 @@ from playtrail.plans.feed import adopt_table
 from playtrail.plans.loading import raw_events
 from playtrail.session import run_dir
 from playtrail.sinks.stored_tables import StoredTable
-from playtrail.tables import ENRICHED_SCHEMA, MERGE_KEY, RAW_COLUMNS, RAW_SCHEMA, read_table
+from playtrail.tables import ENRICHED_SCHEMA, MERGE_KEY, RAW_COLUMNS, RAW_MERGE_KEY, RAW_SCHEMA, read_table
 
 
 def publish_new(new: DataFrame, raw: StoredTable, published: StoredTable, repeated: StoredTable, geo: DataFrame,
@@ -30,8 +30,8 @@ def publish_new(new: DataFrame, raw: StoredTable, published: StoredTable, repeat
         added = raw.read(RAW_SCHEMA, folders=[raw.append(kept)])
     finally:
         new.unpersist()
-    merge_insert_only(published, enrich(added, geo, hour_labels), MERGE_KEY, ENRICHED_SCHEMA, "game_event_utc",
-                      time_bounds(added, "datetime_iso8601"))
+    merge_insert_only(published, added, MERGE_KEY, ENRICHED_SCHEMA, "game_event_utc", time_bounds(added, "datetime_iso8601"),
+                      RAW_MERGE_KEY, lambda rows: enrich(rows, geo, hour_labels))
 
 
 def publish_new_files(spark: SparkSession, data_dir: str) -> DataFrame:

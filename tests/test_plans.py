@@ -38,6 +38,11 @@ def test_merge_reads_only_the_source_time_span(spark, small_dir):
     assert "GreaterThanOrEqual(game_event_utc" in plan and "LessThanOrEqual(game_event_utc" in plan
 
 
+def test_known_events_go_before_enrichment(spark, small_dir):
+    plan = _plan(fd.unmatched_events(spark, small_dir))
+    assert plan.index("LeftAnti") > plan.index("Generate")
+
+
 def test_pruned_columns_only(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/raw_logs.parquet")
     plan = _plan(raw.groupBy("log_file_name").agg(F.count(F.lit(1))))
