@@ -28,6 +28,20 @@ def table_changes(before: DataFrame, after: DataFrame, event: list[str]) -> Data
                 F.abs("change").alias("copies"))
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often, in any order; NULL equals NULL.
+
+    Each table is summed up where it lies, so no rows are shuffled: their number
+    and the sums of two 64-bit hashes of every row.  Tables that differ agree in
+    all three only by a chance of about one in 2^128.
+    """
+    columns = one.columns
+    # Hashes pass over NULL, so its places are hashed too.
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *columns).cast("decimal(20,0)")) for seed in (1, 2)]
+    return one.agg(F.count("*"), *sums).first() == other.select(*columns).agg(F.count("*"), *sums).first()
+
+
 def apply_changes(copy: DataFrame, changes: DataFrame) -> DataFrame:
     """The copy of a table after the changes; an error if it lacks a row that went."""
     columns = copy.columns

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.operators.changes import apply_changes, table_changes
+from playtrail.operators.changes import apply_changes, same_rows, table_changes
 from playtrail.operators.geo import ip_range_join
 from playtrail.plans.enrichment import enrich, enrichment_sql
 from playtrail.plans.feed import INCREMENTAL_ENRICH_MERGE_SQL, adopt_table, merge_pending
@@ -34,7 +34,8 @@ def restate(published: DataFrame, geo: DataFrame, hour_labels: DataFrame) -> Dat
     placed = enrich(events.withColumns({c: F.lit(None).cast(t) for c, t in lineage.items()}), geo, hour_labels)
     timed = F.col("game_event_utc").isNotNull()
     unplaced = ip_range_join(published.where(timed), geo.where(F.col("timezone").isNotNull()), how="left_anti")
-    return placed.union(unplaced).union(published.where(~timed)).distinct()
+    # The three parts share no rows.  Placed events are still grouped from above, so only the others are shuffled again.
+    return placed.distinct().union(unplaced.distinct()).union(published.where(~timed).distinct())
 
 
 def changed_events(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def published_change_capture(spark: SparkSession, data_dir: str, login: str = "g
     changes.replace(table_changes(before, after, list(EVENT)))
     seen = copy.state()
     copy.replace(apply_changes(copy.read(ENRICHED_SCHEMA, seen), changes.read(CHANGE_SCHEMA)), seen)
-    if not table_changes(copy.read(ENRICHED_SCHEMA), after, list(EVENT)).isEmpty():
+    if not same_rows(copy.read(ENRICHED_SCHEMA), after):
         raise RuntimeError("the changes do not lead from the old state to the new one")
     return changes.read(CHANGE_SCHEMA)
 

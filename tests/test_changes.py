@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playtrail.operators.changes import apply_changes, table_changes
+from playtrail.operators.changes import apply_changes, same_rows, table_changes
 from playtrail.plans import corrections
 from tests.helpers import assert_same, duck_rows, rows_of
 
@@ -28,3 +28,20 @@ def test_copies_and_nulls(spark):
     assert table_changes(after, after, ["event"]).isEmpty()
     with pytest.raises(Exception, match="lacks a row"):
         apply_changes(after, changes).collect()
+
+
+def test_same_rows_in_any_order(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "event string, place string")
+    rows = [("a", "b"), ("a", "b"), ("c", None), (None, None)]
+    assert same_rows(table(*rows), table(*reversed(rows)))
+    assert same_rows(table(), table())
+    for other in ([("a", "b"), ("c", None), ("c", None), (None, None)], [("a", "b"), ("a", "b"), (None, "c"), (None, None)],
+                  [("a", "b"), ("ab", ""), ("c", None), (None, None)], rows[1:], []):
+        assert not same_rows(table(*rows), table(*other))
+
+
+def test_states_are_compared_without_a_shuffle_of_rows(spark, small_dir, monkeypatch):
+    compared = []
+    monkeypatch.setattr(corrections, "table_changes", lambda *states: compared.append(states) or table_changes(*states))
+    corrections.published_change_capture(spark, small_dir)
+    assert len(compared) == 1
