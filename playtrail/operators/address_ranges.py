ipv6_enrichment: look addresses up by plain text functions

Symptom: Locating events by 128-bit address keys took most of the CPU time of the enrichment.
Evidence: For every event a function over an array built a row for each length of prefix, with a copy of the key; Spark interprets such functions row by row.
Fix: The key is computed once and its prefixes are plain substrings, for which Spark generates code; the prefix alone is the join key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2678 -> 1852 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 228 -> 155 s, peak JVM execution memory of a task 34 -> 68 MB; at 6 GB of input CPU 16802 -> 9563 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 375 -> 214 s, peak JVM execution memory of a task 34 -> 68 MB; with hot keys, at 1 GB of input CPU 2937 -> 1704 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 249 -> 144 s, peak JVM execution memory of a task 34 -> 68 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.ip import address_key, let
+from playtrail.functions.ip import address_key
 from playtrail.operators.broadcast import broadcast_if_small
 
 PLACE_COLUMNS = ["city", "region", "country", "timezone"]
@@ -40,13 +40,11 @@ def address_range_join(events: DataFrame, ranges: DataFrame, ip_col: str = "ip_a
     further columns, which follow those of the event.  Invalid addresses match nothing.
     """
     filed = ranges.where("first_key <= last_key") \
-        .withColumn("_digits", _shared_digits(F.col("first_key"), F.col("last_key"))) \
-        .withColumn("_shared", F.left("first_key", F.col("_digits")))
-    lengths = sorted(r._digits for r in filed.select("_digits").distinct().collect())  # at most 33
-    looked_up = lambda key: F.transform(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: F.struct(
-        n.alias("_digits"), F.left(key, n).alias("_shared"), key.alias("_key")))
-    # The outer form keeps the optimizer from computing the keys once more to filter on them.
-    keyed = events.withColumn("_at", F.explode_outer(let(address_key(ip_col), looked_up))).select(*events.columns, "_at.*")
-    return keyed.join(broadcast_if_small(filed), ["_shared", "_digits"]) \
+        .withColumn("_shared", F.left("first_key", _shared_digits(F.col("first_key"), F.col("last_key"))))
+    lengths = sorted(r.n for r in filed.select(F.length("_shared").alias("n")).distinct().collect())  # at most 33
+    # The key comes from a generator, so that filters on it read it instead of taking the address apart again.
+    keyed = events.withColumn("_key", F.explode_outer(F.array(address_key(ip_col)))).where(F.col("_key").isNotNull())
+    starts = F.array(*[F.left("_key", F.lit(n)) for n in lengths]).cast("array<string>")
+    return keyed.withColumn("_shared", F.explode(starts)).join(broadcast_if_small(filed), "_shared") \
         .where(F.col("_key").between(F.col("first_key"), F.col("last_key"))) \
-        .drop("_shared", "_digits", "_key", "first_key", "last_key")
+        .drop("_shared", "_key", "first_key", "last_key")

@@ -52,3 +52,19 @@ def test_mapped_addresses_find_ipv4_ranges(spark):
         .selectExpr("*", "city AS region", "city AS country", "city AS timezone")
     events = spark.createDataFrame([("0.0.0.12",), ("::ffff:0.0.0.20",), ("::ffff:0:14",), ("::12",)], "ip_address string")
     assert sorted(r.ip_address for r in address_range_join(events, ipv4_ranges(geo)).collect()) == ["0.0.0.12", "::ffff:0.0.0.20", "::ffff:0:14"]
+
+
+def test_join_of_repeated_rows_and_without_ranges(spark):
+    events = spark.createDataFrame([("::5",), ("::5",), ("",), (None,)], "ip_address string")
+    ranges = [("0" * 32, "0" * 31 + "9", "a")] * 2 + [(None, "f" * 32, "b"), ("0" * 32, None, "c")]
+    kind = "first_key string, last_key string, city string"
+    assert [tuple(r) for r in address_range_join(events, spark.createDataFrame(ranges, kind)).collect()] == [("::5", "a")] * 4
+    assert address_range_join(events, spark.createDataFrame([], kind)).collect() == []
+
+
+def test_join_looks_addresses_up_by_plain_text_functions(spark):
+    events = spark.createDataFrame([("::5",)], "ip_address string")
+    ranges = spark.createDataFrame([("0" * 32, "0" * 31 + "9", "a")], "first_key string, last_key string, city string")
+    plan = address_range_join(events, ranges)._jdf.queryExecution().optimizedPlan().toString()
+    lookups = [line for line in plan.splitlines() if "Generate" in line and "_shared" in line]
+    assert len(lookups) == 1 and "lambda" not in lookups[0]
