ipv6_enrichment: convert local times only for matched ranges

Symptom: Enrichment spent much of its CPU time on converting times to local time.
Evidence: The plan of the range join tested the converted time for NULL, so it converted the time for every range that an event was compared with, and again for the output.
Fix: Events meet the hour labels through a null-safe equality, from which the optimizer derives no such test; the results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2678 -> 1852 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 228 -> 155 s, peak JVM execution memory of a task 34 -> 68 MB; at 6 GB of input CPU 16802 -> 9563 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 375 -> 214 s, peak JVM execution memory of a task 34 -> 68 MB; with hot keys, at 1 GB of input CPU 2937 -> 1704 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 249 -> 144 s, peak JVM execution memory of a task 34 -> 68 MB.

@@ -34,7 +34,9 @@ def enrich(raw: DataFrame, geo: DataFrame, hour_labels: DataFrame, keep: tuple[s
     located = locate(raw.select(*RAW_COLUMNS), geo)
     located = located.withColumn("game_event_ltz", local_time("datetime_iso8601", "timezone"))
     labels = F.broadcast(clean_hour_labels(hour_labels))
-    joined = located.join(labels, hour_of_day(located["game_event_ltz"]) == labels["hour"], "inner")
+    # A plain equality makes the optimizer test the local time for NULL within the range join, which
+    # would then convert the time for every range that an event is compared with.
+    joined = located.join(labels, hour_of_day(located["game_event_ltz"]).eqNullSafe(labels["hour"]), "inner")
     return joined.select(
         F.col("ip_address"),
         F.col("user_login").alias("gamer_name"),

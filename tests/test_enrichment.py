@@ -41,6 +41,11 @@ def test_addresses_are_taken_apart_once_per_event(spark, small_dir):
     assert plan.count("split(ip_address") == 1
 
 
+def test_local_times_are_converted_once_and_not_for_every_range_compared(spark, small_dir):
+    plan = en.enrich(*en._inputs(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("convert_timezone(") == 1
+
+
 ADDRESSES = [
     ("0.0.0.0", 0), ("192.0.2.1", 3221225985), ("198.51.100.255", 3325256959),
     ("255.255.255.255", 4294967295), ("256.1.1.1", None), ("1.2.3", None), ("01.2.3.4", None),
