@@ -181,6 +181,29 @@ def test_dedup_across_batches_and_the_starting_table(spark, tmp_path):
     assert len(tables.raw.state().of(tables.raw)) == 3
 
 
+def test_dedup_reads_the_fields_of_each_record_once(spark, tmp_path, monkeypatch):
+    tables, read = ig.open_tables(spark, str(tmp_path / "state"), key_index=True), spark.sparkContext.accumulator(0)
+    typed_rows = ig.ld.records_to_raw
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted(*args, **kwargs):
+        rows = typed_rows(*args, **kwargs)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(ig.ld, "records_to_raw", counted)
+    # Made-up records: a repeated event, and two equal ones without a time.
+    record = '{"user_login": "a", "user_event": "login", "datetime_iso8601": "2024-04-30T09:00:00Z"}'
+    body = f'[{record}, {record}, {{"user_login": "a"}}, {{"user_login": "a"}}]'
+    arrivals = spark.createDataFrame([("a.json", dt.datetime(2024, 5, 1), body)], ig.LOG_FILES_SCHEMA)
+    ig.ingest_batch(tables, arrivals, drop_seen_events=True)
+    assert sorted(r.log_file_row_id for r in tables.raw.read(ig.RAW_SCHEMA).collect()) == [1, 3, 4]
+    assert read.value == 4
+
+
 def test_continuous_load_goes_on_after_bulk_loads(spark, tmp_path):
     # Made-up JSON files in a real folder.
     folder, root = tmp_path / "landing", str(tmp_path / "state")
